@@ -63,12 +63,35 @@ class Lake:
                 f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{_quote(self.root + '/' + layer)}'"
             )
 
+    def location(self, table: str) -> str | None:
+        """Storage location of a registered table, or None when it is not registered."""
+        if not self.spark.catalog.tableExists(table):
+            return None
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+            if row[0] == "Location":
+                return row[1]
+        return None
+
+    def owns(self, location: str | None) -> bool:
+        if location is None:
+            return False
+        root = self.root.split(":", 1)[-1].lstrip("/")
+        return location.split(":", 1)[-1].lstrip("/").startswith(root + "/")
+
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table)
+        """Whether ``table`` is registered and stored in this lake."""
+        return self.owns(self.location(table))
+
+    def claim(self, table: str) -> None:
+        """Unregister ``table`` when it points into another lake; its files stay untouched."""
+        loc = self.location(table)
+        if loc is not None and not self.owns(loc):
+            self.spark.sql(f"DROP TABLE {table}")
 
     def register(self, table: str, path: str) -> None:
         """Point ``table`` at the Parquet directory ``path``, creating it when missing."""
         self.ensure_namespaces()
+        self.claim(table)
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
             self.spark.catalog.refreshTable(table)

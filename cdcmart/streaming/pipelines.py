@@ -1,0 +1,122 @@
+"""Bronze and silver streaming jobs, one implementation for all five tables.
+
+bronze: change topic -> decoded, flattened rows appended to ``bronze.<table>``.
+silver: ``bronze.<table>`` as a stream -> per micro-batch upsert into ``silver.<table>_clean``.
+Both are checkpointed, so a stopped query resumes where it left off, and both run with
+any trigger; ``availableNow`` processes what is there and stops.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cdcmart.operators.changes import bronze_rows
+from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_changes, upsert
+from cdcmart.sources.lake import Lake
+from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink, table_stream_source
+from cdcmart.specs import DEFAULT_TOPIC_PREFIX, SNAPSHOT_MS, TableSpec
+
+
+def start_bronze(spark: SparkSession, source: str | None, spec: TableSpec, lake: Lake,
+                 fmt: str = "parquet", max_per_trigger: int | None = None,
+                 trigger: str | None = "availableNow", prefix: str = DEFAULT_TOPIC_PREFIX,
+                 image: str = "whole", options: dict[str, str] | None = None) -> StreamingQuery:
+    """Start the bronze log of one table; returns the running query.
+
+    Every record is kept: exact repeats, re-sent records, tombstones and undecodable
+    values (whose text lands in ``_corrupt_record``).
+    """
+    lake.ensure_namespaces()
+    lake.claim(spec.bronze_table)
+    records = change_stream_source(spark, source, spec.topic(prefix), fmt, max_per_trigger, options=options)
+    rows = bronze_rows(records, spec, image)
+    return append_table_sink(
+        rows, spec.bronze_table, lake.table_dir(spec.bronze_table),
+        lake.checkpoint(f"bronze_{spec.name}"), f"bronze_{spec.name}_{_suffix(lake)}", trigger,
+    )
+
+
+def _suffix(lake: Lake) -> str:
+    return lake.root.rsplit("/", 1)[-1].replace("-", "_")
+
+
+def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame) -> bool:
+    """Fold a batch of state changes into the silver table; returns whether it wrote.
+
+    An empty batch writes nothing. The first non-empty batch creates the table, delete rows
+    included; later batches go through the version-guarded upsert.
+    """
+    table = spec.silver_table
+    changes = changes.persist()
+    try:
+        if changes.isEmpty():
+            return False
+        if lake.exists(table):
+            nxt = upsert(lake.read(table), changes, spec.keys)
+        else:
+            nxt = latest_per_key(changes, spec.keys)
+        lake.replace(nxt, table)
+        return True
+    finally:
+        changes.unpersist()
+
+
+def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,
+                snapshot_ms: int = SNAPSHOT_MS, guard: str = "version") -> bool:
+    """Apply the source extract as inserts at the snapshot time (older than any change)."""
+    lake.ensure_namespaces()
+    return apply_changes(lake, spec, seed_changes(snapshot, spec, snapshot_ms, guard=guard))
+
+
+def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str = "version",
+                 trigger: str | None = "availableNow",
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the silver upsert of one table from its bronze log; returns the running query.
+
+    Older or replayed changes never overwrite newer ones (``guard="version"`` compares
+    (ts_ms, lsn, offset); ``guard="seconds"`` compares whole seconds only).
+    """
+    lake.ensure_namespaces()
+    stream = table_stream_source(spark, spec.bronze_table, max_files_per_trigger)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_changes(lake, spec, changes_from_bronze(batch, spec, guard))
+
+    return foreach_batch_sink(stream, apply_batch, lake.checkpoint(f"silver_{spec.name}"),
+                              f"silver_{spec.name}_{_suffix(lake)}", trigger)
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise err
+
+
+def build_silver(spark: SparkSession, source: str, spec: TableSpec, lake: Lake,
+                 snapshot: DataFrame | None = None, guard: str = "version",
+                 max_per_trigger: int | None = None) -> DataFrame:
+    """Bronze then silver for one table, to the end of the available input.
+
+    Returns the silver table with soft-deleted rows still flagged.
+    """
+    run_to_end(start_bronze(spark, source, spec, lake, max_per_trigger=max_per_trigger))
+    if snapshot is not None and not lake.exists(spec.silver_table):
+        seed_silver(spark, spec, lake, snapshot, guard=guard)
+    run_to_end(start_silver(spark, spec, lake, guard))
+    return lake.read(spec.silver_table)
+
+
+def silver_view(silver: DataFrame, spec: TableSpec) -> DataFrame:
+    """The published silver columns (entity, updated_at, ingested_at, is_deleted)."""
+    return silver.select(*spec.columns, "updated_at", "ingested_at", "is_deleted")
+
+
+def live(silver: DataFrame, spec: TableSpec, include_deleted: bool = False) -> DataFrame:
+    """Entity rows of a silver table, soft-deleted rows removed unless asked for."""
+    if not include_deleted:
+        silver = silver.filter(~F.col("is_deleted"))
+    return silver.select(spec.columns)
