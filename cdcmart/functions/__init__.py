@@ -7,6 +7,9 @@ from cdcmart.functions.columns import (
     is_json_object,
     null_safe_equal_columns,
     parse_envelope,
+    utc_day_of_ms,
+    utc_hour,
+    utc_window_start,
     utf8_text,
 )
 from cdcmart.functions.names import normalize_name
@@ -19,5 +22,8 @@ __all__ = [
     "normalize_name",
     "null_safe_equal_columns",
     "parse_envelope",
+    "utc_day_of_ms",
+    "utc_hour",
+    "utc_window_start",
     "utf8_text",
 ]

@@ -70,3 +70,21 @@ def null_safe_equal_columns(left: list[Column], right: list[Column]) -> Column:
     for a, b in zip(left, right, strict=True):
         cond = cond & a.eqNullSafe(b)
     return cond
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to its UTC hour, independent of the session time zone."""
+    secs = F.unix_seconds(ts)
+    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def utc_window_start(ts: Column, seconds: int) -> Column:
+    """Start of the epoch-aligned window of ``seconds`` holding ``ts``."""
+    micros = F.unix_micros(ts)
+    size = F.lit(seconds * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, size))
+
+
+def utc_day_of_ms(ms: Column) -> Column:
+    """The UTC calendar day of an epoch-millisecond value."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdcmart.functions.columns import is_json_object, parse_envelope, utf8_text
 from cdcmart.specs import (
+    CORRUPT_FIELD,
     DEFAULT_TOPIC_PREFIX,
     SNAPSHOT_MS,
     SOURCE_SCHEMA,
@@ -145,3 +147,37 @@ def snapshot_records(rows: DataFrame, spec: TableSpec, snapshot_ms: int = SNAPSH
         F.to_json(F.struct(*[F.col(k) for k in spec.keys])).alias("key"),
         F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def envelope_meta(records: DataFrame) -> DataFrame:
+    """Topic-independent view of change records: the envelope's position fields and a kind.
+
+    Columns: topic, partition, offset, timestamp, key, value, key_text, parsed (value is a
+    JSON object), op, ts_ms, lsn, source_ts_ms and kind ("tombstone" for a null value,
+    "corrupt" for a value that is not a JSON object, else the op).
+    """
+    value_text = F.col("value").cast("string")
+    meta_schema = T.StructType([
+        T.StructField("source", T.StructType([
+            T.StructField("ts_ms", T.StringType(), True), T.StructField("lsn", T.LongType(), True)]), True),
+        T.StructField("op", T.StringType(), True),
+        T.StructField("ts_ms", T.StringType(), True),
+        T.StructField(CORRUPT_FIELD, T.StringType(), True),
+    ])
+    env = F.from_json(value_text, meta_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    df = records.select("topic", "partition", "offset", "timestamp", "key", "value",
+                        value_text.alias("_text"), env.alias("_env"))
+    parsed = F.col("_text").isNotNull() & is_json_object(F.col("_text"), F.col("_env"))
+    df = df.withColumn("parsed", parsed)
+    return df.select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        utf8_text(F.col("key")).alias("key_text"),
+        "parsed",
+        F.when(F.col("parsed"), F.col("_env.op")).alias("op"),
+        F.when(F.col("parsed"), F.col("_env.ts_ms").try_cast("long")).alias("ts_ms"),
+        F.when(F.col("parsed"), F.col("_env.source.lsn")).alias("lsn"),
+        F.when(F.col("parsed"), F.col("_env.source.ts_ms").try_cast("long")).alias("source_ts_ms"),
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(~F.col("parsed"), F.lit("corrupt"))
+        .otherwise(F.col("_env.op")).alias("kind"),
+    )
