@@ -87,9 +87,11 @@ def append_table_sink(df: DataFrame, table: str, path: str, checkpoint: str, que
 
 
 def foreach_batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                       query_name: str, trigger: str | None = "availableNow",
+                       query_name: str | None, trigger: str | None = "availableNow",
                        output_mode: str = "append") -> StreamingQuery:
     """Hand each micro-batch to ``fn`` under a checkpointed query."""
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(fn)
-              .option("checkpointLocation", checkpoint).queryName(query_name))
+              .option("checkpointLocation", checkpoint))
+    if query_name:
+        writer = writer.queryName(query_name)
     return _with_trigger(writer, trigger).start()
