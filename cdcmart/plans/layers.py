@@ -13,7 +13,15 @@ from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables, distinct_rows, read_source_table
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
-from cdcmart.streaming.pipelines import build_silver, live, run_to_end, silver_view, start_bronze
+from cdcmart.streaming.pipelines import (
+    build_silver,
+    live,
+    run_to_end,
+    seed_silver,
+    silver_view,
+    start_bronze,
+    start_silver,
+)
 
 CHANGE_LOG = "change_records.parquet"
 
@@ -90,8 +98,16 @@ def current_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS
     The frames are read after every stream has finished, so marts built from them see one
     consistent state.
     """
+    source = change_log_path(folder)
+    bronze = [start_bronze(spark, source, spec, lake) for spec in specs]
+    for q in bronze:
+        run_to_end(q)
     for spec in specs:
-        build_silver(spark, change_log_path(folder), spec, lake, snapshot_of(spark, folder, spec))
+        if not lake.exists(spec.silver_table):
+            seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
+    silver = [start_silver(spark, spec, lake) for spec in specs]
+    for q in silver:
+        run_to_end(q)
     return {spec.name: live(lake.read(spec.silver_table), spec, include_deleted) for spec in specs}
 
 
@@ -119,14 +135,17 @@ def top_products_after_changes_job(spark: SparkSession, folder: str, lake: Lake
 def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataFrame:
     """Rebuild all five marts from one set of inputs and report what was written.
 
-    Each mart goes to a new directory and its table is repointed only after the write
-    succeeded, so a failing mart keeps its previous table; after all marts ran, a failure
-    is raised with the report of the ones that did succeed attached.
+    The inputs are read once and cached, so every mart sees the same rows. Each mart goes
+    to a new directory and its table is repointed only after the write succeeded, so a
+    failing mart keeps its previous table; after all marts ran, a failure is raised with
+    the report of the ones that did succeed attached.
     """
     written_at = F.current_timestamp()
     report = []
     failures = {}
-    for name, df in marts.all_marts(tables, written_at).items():
+    state = SourceTables(*(df.persist() for df in (tables.aisles, tables.departments, tables.products,
+                                                   tables.orders, tables.items)))
+    for name, df in marts.all_marts(state, written_at).items():
         table = marts.MART_TABLES[name]
         try:
             path = lake.replace(df, table)
@@ -134,6 +153,8 @@ def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataF
             report.append((name, rows))
         except Exception as err:  # the mart's old table stays registered
             failures[name] = err
+    for df in (state.aisles, state.departments, state.products, state.orders, state.items):
+        df.unpersist()
     out = spark.createDataFrame(report, "mart string, rows bigint").withColumn("written_at", written_at)
     if failures:
         raise GoldRefreshError(failures, out)

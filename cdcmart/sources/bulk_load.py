@@ -7,12 +7,18 @@ fails to parse or to validate leaves the table's previous rows in place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import TableSpec
 
+# Stands in for a quoted empty field while parsing: Spark's reader would otherwise turn a
+# quoted empty field into null, like an unquoted one.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -20,7 +26,6 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -34,7 +39,12 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     Doubled quotes escape quotes, a field ending in a backslash stays as it is, an empty
     unquoted field is null and a quoted empty field is the empty string.
     """
-    return spark.read.schema(spec.schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(spec.schema).options(**CSV_OPTIONS).option("emptyValue", _QUOTED_EMPTY).csv(path)
+    return df.select([
+        (F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name))
+         if f.dataType.typeName() == "string" else F.col(f.name)).alias(f.name)
+        for f in spec.schema.fields
+    ])
 
 
 def key_violations(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
@@ -69,8 +79,6 @@ def key_report(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
 def load_table(spark: SparkSession, path: str, spec: TableSpec, table: str, lake: Lake) -> tuple:
     """Load one CSV into ``table`` if its keys are valid; returns the report tuple
     (rows_read, null_key_rows, duplicate_key_rows, loaded)."""
-    import uuid
-
     staged = f"{lake.table_dir(table)}/v-{uuid.uuid4().hex}"
     try:
         read_csv(spark, path, spec).write.mode("errorifexists").parquet(staged)

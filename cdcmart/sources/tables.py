@@ -25,10 +25,13 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 def distinct_rows(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     """Drop exact repeats of rows whose copies share their key.
 
-    Deduplicating on the key alone is equivalent when equal keys mean equal rows, and it
-    shuffles only the key columns' hash.
+    Deduplicating on the key alone is equivalent when equal keys mean equal rows. The rows
+    are hash-partitioned on the first key column only: that clustering satisfies the
+    deduplication and is reused by the joins on that column (line items to orders) that
+    follow, so the largest table is shuffled once instead of twice.
     """
-    return df.dropDuplicates(list(keys))
+    keys = list(keys)
+    return df.repartition(keys[0]).dropDuplicates(keys)
 
 
 @dataclass
