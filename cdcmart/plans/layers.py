@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
-from cdcmart.sources.tables import SourceTables, distinct_rows, read_source_table
+from cdcmart.plans.inputs import silver_tables, snapshot_of
+from cdcmart.sources.tables import SourceTables
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
 from cdcmart.streaming.pipelines import (
     build_silver,
@@ -30,11 +31,6 @@ def change_log_path(folder: str) -> str:
     return f"{folder}/{CHANGE_LOG}"
 
 
-def snapshot_of(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The source extract of one table, exact repeats removed."""
-    return distinct_rows(read_source_table(spark, f"{folder}/{spec.snapshot}.parquet", spec), spec.keys)
-
-
 def bronze_job(spark: SparkSession, folder: str, spec: TableSpec, lake: Lake | None = None,
                max_per_trigger: int | None = None) -> DataFrame:
     """Stream one topic into its bronze table and return the table."""
@@ -171,7 +167,6 @@ class GoldRefreshError(RuntimeError):
 
 
 def gold_refresh_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
-    """All five marts over the snapshot extracts, with one report row per mart."""
+    """All five marts over the silver state (seeded from the extracts), one report row per mart."""
     lake = lake or Lake.scratch(spark, "gold")
-    lake.ensure_namespaces()
-    return gold_refresh(spark, SourceTables.from_folder(spark, folder), lake)
+    return gold_refresh(spark, silver_tables(spark, folder, lake), lake)

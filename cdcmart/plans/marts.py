@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import half_up_pct
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
 from cdcmart.operators.ranking import dense_rank_within, global_dense_rank, top_k
+from cdcmart.plans.inputs import silver_tables
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables
+from cdcmart.specs import AISLES, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS
 
 MART_TABLES = {
     "top_products": "gold.top_products_clean",
@@ -212,37 +214,45 @@ def top_products_per_department(products: DataFrame, items: DataFrame, k: int =
 # Jobs over a folder of source extracts.
 
 
-def _publish(spark: SparkSession, df: DataFrame, table: str, lake: Lake | None) -> DataFrame:
-    lake = lake or Lake.scratch(spark, "gold")
+def _publish(spark: SparkSession, df: DataFrame, table: str, lake: Lake) -> DataFrame:
     lake.replace(df, table)
     return lake.read(table)
 
 
+def _inputs(spark: SparkSession, source_dir: str, lake: Lake | None, specs) -> tuple[SourceTables, Lake]:
+    lake = lake or Lake.scratch(spark, "gold")
+    return silver_tables(spark, source_dir, lake, specs), lake
+
+
+_RANKING_INPUTS = (AISLES, DEPARTMENTS, PRODUCTS, ORDERS, ORDER_PRODUCTS)
+
+
 def top_products_job(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    t = SourceTables.from_folder(spark, source_dir)
+    """The product ranking from the silver state, published as gold.top_products_clean."""
+    t, lake = _inputs(spark, source_dir, lake, _RANKING_INPUTS)
     mart = top_products(t.products, t.orders, t.departments, t.aisles, t.items)
     return _publish(spark, mart, MART_TABLES["top_products"], lake)
 
 
 def top_aisles_job(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    t = SourceTables.from_folder(spark, source_dir)
+    t, lake = _inputs(spark, source_dir, lake, _RANKING_INPUTS)
     mart = top_aisles(t.products, t.orders, t.departments, t.aisles, t.items)
     return _publish(spark, mart, MART_TABLES["top_aisles"], lake)
 
 
 def reorder_rate_by_department_job(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    t = SourceTables.from_folder(spark, source_dir)
+    t, lake = _inputs(spark, source_dir, lake, (DEPARTMENTS, PRODUCTS, ORDERS, ORDER_PRODUCTS))
     mart = reorder_rate_by_department(t.products, t.orders, t.departments, t.aisles, t.items)
     return _publish(spark, mart, MART_TABLES["reorder_rate_by_department"], lake)
 
 
 def order_demand_by_time_job(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    t = SourceTables.from_folder(spark, source_dir)
+    t, lake = _inputs(spark, source_dir, lake, (ORDERS,))
     return _publish(spark, order_demand_by_time(t.orders), MART_TABLES["order_demand_by_time"], lake)
 
 
 def average_basket_size_job(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
-    t = SourceTables.from_folder(spark, source_dir)
+    t, lake = _inputs(spark, source_dir, lake, (ORDERS, ORDER_PRODUCTS))
     mart = average_basket_size(t.products, t.orders, t.items)
     return _publish(spark, mart, MART_TABLES["average_basket_size"], lake)
 

@@ -60,11 +60,6 @@ def _golden(spark):
     return SourceTables(aisles, departments, products, orders, items)
 
 
-def _rows(df):
-    return sorted([tuple(r)[:-1] if "gold_created_at" in df.columns else tuple(r) for r in df.collect()],
-                  key=lambda r: str(r))
-
-
 def test_golden_marts(spark):
     t = _golden(spark)
     m = marts.all_marts(t)
@@ -99,3 +94,30 @@ def test_golden_query(spark):
     for bad in (0, 51, "10", 2.5, True):
         with pytest.raises(ValueError):
             marts.top_products_query(ranking, bad)
+
+
+JOB_CASES = [
+    (marts.top_products_job, marts.TOP_PRODUCTS_SQL, "gold.top_products_clean"),
+    (marts.top_aisles_job, marts.TOP_AISLES_SQL, "gold.top_aisles_clean"),
+    (marts.reorder_rate_by_department_job, marts.REORDER_RATE_BY_DEPARTMENT_SQL,
+     "gold.reorder_rate_by_department_clean"),
+    (marts.order_demand_by_time_job, marts.ORDER_DEMAND_BY_TIME_SQL, "gold.order_demand_by_time"),
+    (marts.average_basket_size_job, marts.AVERAGE_BASKET_SIZE_SQL, "gold.average_basket_size_clean"),
+]
+
+
+@pytest.mark.parametrize("job,sql,table", JOB_CASES, ids=[c[2] for c in JOB_CASES])
+def test_mart_jobs_read_silver_and_publish(spark, odd_dir, job, sql, table):
+    df = job(spark, odd_dir)
+    assert spark.catalog.tableExists(table)
+    assert spark.catalog.tableExists("silver.orders_clean")
+    assert_same(df, sql, odd_dir)
+
+
+def test_gold_refresh_reports_each_mart(spark, odd_dir):
+    from cdcmart.plans import layers
+
+    report = {r.mart: r.rows for r in layers.gold_refresh_job(spark, odd_dir).collect()}
+    assert set(report) == set(marts.MART_TABLES)
+    for name, table in marts.MART_TABLES.items():
+        assert spark.table(table).count() == report[name] > 0
