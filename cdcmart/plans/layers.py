@@ -60,10 +60,17 @@ def bronze_order_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_job(spark: SparkSession, folder: str, spec: TableSpec, lake: Lake | None = None,
-               guard: str = "version") -> DataFrame:
-    """Seed one table's state from its extract, apply its change stream, return the state."""
+               guard: str = "version", buckets: int | None = None) -> DataFrame:
+    """Seed one table's state from its extract, apply its change stream, return the state.
+
+    ``buckets`` hash-partitions the state so that each micro-batch rewrites only the buckets
+    it touches; it pays off for long-running streams whose batches are small next to the
+    table. A one-shot run over a backlog is a single batch that touches every bucket, so
+    the default keeps the table whole.
+    """
     lake = lake or Lake.scratch(spark, "silver")
-    state = build_silver(spark, change_log_path(folder), spec, lake, snapshot_of(spark, folder, spec), guard)
+    state = build_silver(spark, change_log_path(folder), spec, lake, snapshot_of(spark, folder, spec), guard,
+                         buckets=buckets)
     return silver_view(state, spec)
 
 

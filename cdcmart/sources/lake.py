@@ -114,6 +114,37 @@ class Lake:
         self.register(table, path)
         return path
 
+    def create_partitioned(self, df: DataFrame, table: str, column: str) -> str:
+        """Write ``df`` partitioned by ``column`` to a new directory and register it as
+        ``table`` with one catalog partition per value."""
+        path = f"{self.table_dir(table)}/v-{uuid.uuid4().hex}"
+        self.ensure_namespaces()
+        self.claim(table)
+        if self.exists(table):
+            self.spark.sql(f"DROP TABLE {table}")
+        (df.write.mode("errorifexists").format("parquet").partitionBy(column)
+         .option("path", path).saveAsTable(table))
+        return path
+
+    def replace_partitions(self, df: DataFrame, table: str, column: str, values: list[int]) -> str:
+        """Write ``df`` (rows of the partitions ``values`` only) to a new directory and repoint
+        each of those partitions of ``table`` at it; other partitions are untouched.
+
+        Each key lives in one partition, so a reader sees every key either before or after
+        the change, never a mix of the two for one key.
+        """
+        path = f"{self.table_dir(table)}/v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").format("parquet").partitionBy(column).save(path)
+        existing = {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for v in values:
+            loc = _quote(f"{path}/{column}={v}")
+            if str(v) in existing:
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({column}={v}) SET LOCATION '{loc}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column}={v}) LOCATION '{loc}'")
+        self.spark.catalog.refreshTable(table)
+        return path
+
     def read(self, table: str) -> DataFrame:
         """Current rows of a registered table, refreshed against repointing by other sessions."""
         self.spark.catalog.refreshTable(table)

@@ -8,7 +8,7 @@ any trigger; ``availableNow`` processes what is there and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,37 +42,60 @@ def _suffix(lake: Lake) -> str:
     return lake.root.rsplit("/", 1)[-1].replace("-", "_")
 
 
-def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame) -> bool:
+BUCKET = "_bucket"
+
+
+def bucket_of(spec: TableSpec, buckets: int) -> Column:
+    """Hash bucket of a row's key, from 0 to ``buckets`` - 1."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(buckets)).cast("int")
+
+
+def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame, buckets: int | None = None) -> bool:
     """Fold a batch of state changes into the silver table; returns whether it wrote.
 
     An empty batch writes nothing. The first non-empty batch creates the table, delete rows
     included; later batches go through the version-guarded upsert.
+
+    Without ``buckets`` the whole table is rewritten per batch. With ``buckets`` the table is
+    partitioned by a hash of the key; a batch reads (by partition pruning) and rewrites only
+    the buckets its keys fall in, and repoints just those partitions, so the cost of a batch
+    follows the buckets it touches rather than the table size.
     """
     table = spec.silver_table
+    if buckets:
+        changes = changes.withColumn(BUCKET, bucket_of(spec, buckets))
     changes = changes.persist()
     try:
         if changes.isEmpty():
             return False
-        if lake.exists(table):
-            nxt = upsert(lake.read(table), changes, spec.keys)
-        else:
-            nxt = latest_per_key(changes, spec.keys)
-        lake.replace(nxt, table)
+        if not buckets:
+            if lake.exists(table):
+                nxt = upsert(lake.read(table), changes, spec.keys)
+            else:
+                nxt = latest_per_key(changes, spec.keys)
+            lake.replace(nxt, table)
+            return True
+        if not lake.exists(table):
+            lake.create_partitioned(latest_per_key(changes, spec.keys), table, BUCKET)
+            return True
+        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        current = lake.read(table).filter(F.col(BUCKET).isin(touched))
+        lake.replace_partitions(upsert(current, changes, spec.keys), table, BUCKET, touched)
         return True
     finally:
         changes.unpersist()
 
 
 def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,
-                snapshot_ms: int = SNAPSHOT_MS, guard: str = "version") -> bool:
+                snapshot_ms: int = SNAPSHOT_MS, guard: str = "version", buckets: int | None = None) -> bool:
     """Apply the source extract as inserts at the snapshot time (older than any change)."""
     lake.ensure_namespaces()
-    return apply_changes(lake, spec, seed_changes(snapshot, spec, snapshot_ms, guard=guard))
+    return apply_changes(lake, spec, seed_changes(snapshot, spec, snapshot_ms, guard=guard), buckets)
 
 
 def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str = "version",
                  trigger: str | None = "availableNow",
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Start the silver upsert of one table from its bronze log; returns the running query.
 
     Older or replayed changes never overwrite newer ones (``guard="version"`` compares
@@ -82,7 +105,7 @@ def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str =
     stream = table_stream_source(spark, spec.bronze_table, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(lake, spec, changes_from_bronze(batch, spec, guard))
+        apply_changes(lake, spec, changes_from_bronze(batch, spec, guard), buckets)
 
     return foreach_batch_sink(stream, apply_batch, lake.checkpoint(f"silver_{spec.name}"),
                               f"silver_{spec.name}_{_suffix(lake)}", trigger)
@@ -98,15 +121,15 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def build_silver(spark: SparkSession, source: str, spec: TableSpec, lake: Lake,
                  snapshot: DataFrame | None = None, guard: str = "version",
-                 max_per_trigger: int | None = None) -> DataFrame:
+                 max_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
     """Bronze then silver for one table, to the end of the available input.
 
     Returns the silver table with soft-deleted rows still flagged.
     """
     run_to_end(start_bronze(spark, source, spec, lake, max_per_trigger=max_per_trigger))
     if snapshot is not None and not lake.exists(spec.silver_table):
-        seed_silver(spark, spec, lake, snapshot, guard=guard)
-    run_to_end(start_silver(spark, spec, lake, guard))
+        seed_silver(spark, spec, lake, snapshot, guard=guard, buckets=buckets)
+    run_to_end(start_silver(spark, spec, lake, guard, buckets=buckets))
     return lake.read(spec.silver_table)
 
 

@@ -63,3 +63,9 @@ def test_deleted_keys_are_newest_deletes(spark, odd_dir):
     expected = {r.order_id for r in state.filter("is_deleted").collect()}
     got = {r.first_key for r in deleted.filter(F.col("table_name") == "orders").collect()}
     assert got == expected and len(got) > 0
+
+
+def test_bucketed_silver_job_matches_whole_table(spark, odd_dir):
+    spec = ALL_SPECS[3]
+    bucketed = layers.silver_job(spark, odd_dir, spec, buckets=8)
+    assert_same(bucketed, SILVER_SQL[spec.name], odd_dir)

@@ -287,3 +287,22 @@ def test_scan_prunes_columns(spark, sf01, capsys):
     plan = _plan(marts.order_demand_by_time(t.orders), capsys)
     assert "ReadSchema: struct<user_id:bigint,order_dow:int,order_hour_of_day:int," \
            "days_since_prior_order:decimal(10,0)>" in plan
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, tmp_path):
+    log = Log(AISLES)
+    first = [log.record({"aisle_id": k}, "c", {"aisle_id": k, "aisle": f"a{k}"}, ms=k) for k in range(1, 41)]
+    later = [log.record({"aisle_id": 3}, "u", {"aisle_id": 3, "aisle": "new"}, ms=1000),
+             log.record({"aisle_id": 99}, "c", {"aisle_id": 99, "aisle": "added"}, ms=1001)]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.ensure_namespaces()
+    for batch in (first, later, later):
+        apply_changes(lake, AISLES, changes_from_bronze(bronze_rows(frame(spark, batch), AISLES), AISLES), buckets=8)
+    bucketed = {k: (r.aisle, r.is_deleted) for k, r in state_of(lake, AISLES).items()}
+    partitions = {r[0] for r in spark.sql(f"SHOW PARTITIONS {AISLES.silver_table}").collect()}
+    assert 1 < len(partitions) <= 8
+    touched = {r._bucket for r in lake.read(AISLES.silver_table).filter(F.col("aisle_id").isin(3, 99)).collect()}
+    assert lake.read(AISLES.silver_table).filter(F.col("_bucket").isin(sorted(touched))).count() < len(bucketed)
+    plain = apply_batches(spark, tmp_path, AISLES, [first, later])
+    assert bucketed == {k: (r.aisle, r.is_deleted) for k, r in state_of(plain, AISLES).items()}
+    assert bucketed[(3,)] == ("new", False) and bucketed[(99,)] == ("added", False)
