@@ -30,6 +30,29 @@ def dense_rank_within(df: DataFrame, partition: list[str], measures: list[str],
     return out
 
 
+def dense_rank_by_value(df: DataFrame, partition: list[str], measure: str, name: str,
+                        max_rank: int | None = None) -> DataFrame:
+    """Dense rank of ``measure`` descending (nulls last) within ``partition``, keeping ranks
+    up to ``max_rank``.
+
+    A dense rank depends only on the distinct measure values of a partition, so those are
+    ranked (a few rows per partition key) and joined back on (partition, value), with nulls
+    matching nulls. No task ever holds a whole partition, however many rows share one key.
+    """
+    values = df.select(*partition, measure).distinct()
+    w = Window.partitionBy(*partition).orderBy(F.col(measure).desc_nulls_last())
+    ranked = values.withColumn(name, F.dense_rank().over(w).cast("int"))
+    if max_rank is not None:
+        ranked = ranked.filter(F.col(name) <= max_rank)
+    cols = partition + [measure]
+    r = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in cols], name)
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return df.join(r, cond).drop(*[f"_r_{c}" for c in cols])
+
+
 def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
     """First ``k`` rows by ``order``; planned as a single take-ordered step."""
     return df.orderBy(*order).limit(k)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import epoch_ms_to_timestamp, utc_day_of_ms, utc_hour, utf8_text
 from cdcmart.operators.changes import envelope_meta
-from cdcmart.operators.ranking import dense_rank_within
+from cdcmart.operators.ranking import dense_rank_by_value
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import read_change_log
 
@@ -108,7 +108,7 @@ def most_changed_keys(records: DataFrame, top: int = 10) -> DataFrame:
     """Keys with the most distinct changes per topic; ties share a rank."""
     m = envelope_meta(records).filter(F.col("parsed")).select("topic", "key", "ts_ms", "lsn").distinct()
     per_key = m.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("changes"))
-    ranked = dense_rank_within(per_key, ["topic"], ["changes"], "change_rank", max_rank=top)
+    ranked = dense_rank_by_value(per_key, ["topic"], "changes", "change_rank", max_rank=top)
     return ranked.select("topic", utf8_text(F.col("key")).alias("key"), "changes", "change_rank")
 
 
@@ -126,22 +126,30 @@ def replayed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def late_changes(records: DataFrame) -> DataFrame:
+def late_changes(records: DataFrame, block: int = 10_000) -> DataFrame:
     """Records logged after a newer change to the same key (greater ts_ms, lsn).
 
-    The comparison runs over each key's records in offset order; a key's records share a
-    topic partition, so the window is as large as that key's history.
+    The newest earlier change of a record is a prefix maximum over its key's records in
+    offset order, computed in two levels so that no task holds a whole key's history: the
+    maximum of each block of ``block`` offsets per key, a running maximum over a key's
+    blocks (a few rows per key), and a running maximum inside each block.
     """
-    m = _parsed_once(records)
-    w = (Window.partitionBy("topic", "partition", "key").orderBy("offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prev_max = F.max(F.struct("ts_ms", "lsn")).over(w)
-    m = m.withColumn("_prev", prev_max).withColumn("_newest_before", F.max("ts_ms").over(w))
-    late = m.filter(F.col("_prev").isNotNull() & (F.col("_prev") > F.struct("ts_ms", "lsn")))
+    m = _parsed_once(records).withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
+    key = ["topic", "partition", "key"]
+    version = F.struct("ts_ms", "lsn")
+    blocks = m.groupBy(*key, "_blk").agg(F.max(version).alias("_bv"), F.max("ts_ms").alias("_bt"))
+    earlier_blocks = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*key, "_blk", F.max("_bv").over(earlier_blocks).alias("_pv"),
+                           F.max("_bt").over(earlier_blocks).alias("_pt"))
+    earlier = Window.partitionBy(*key, "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    m = m.withColumn("_iv", F.max(version).over(earlier)).withColumn("_it", F.max("ts_ms").over(earlier))
+    m = m.join(blocks, [*key, "_blk"])
+    prev = F.greatest(F.col("_iv"), F.col("_pv"))
+    late = m.filter(prev.isNotNull() & (prev > version))
     return late.select(
         "topic", "partition", "offset", utf8_text(F.col("key")).alias("key"), "op",
         epoch_ms_to_timestamp(F.col("ts_ms")).alias("change_ts"),
-        epoch_ms_to_timestamp(F.col("_newest_before")).alias("newest_before_ts"),
+        epoch_ms_to_timestamp(F.greatest(F.col("_it"), F.col("_pt"))).alias("newest_before_ts"),
         (F.unix_millis(F.col("timestamp")) - F.col("ts_ms")).alias("delay_ms"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import half_up_pct
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
-from cdcmart.operators.ranking import dense_rank_within, global_dense_rank, top_k
+from cdcmart.operators.ranking import dense_rank_by_value, global_dense_rank, top_k
 from cdcmart.plans.inputs import silver_tables
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables
@@ -206,7 +206,7 @@ def top_products_per_department(products: DataFrame, items: DataFrame, k: int =
     return more than ``k`` rows."""
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchases"))
     facts = items_with_products(per_product, products, ["department_id"])
-    ranked = dense_rank_within(facts, ["department_id"], ["purchases"], "dept_rank", max_rank=k)
+    ranked = dense_rank_by_value(facts, ["department_id"], "purchases", "dept_rank", max_rank=k)
     return ranked.select("department_id", "product_id", "purchases", "dept_rank")
 
 

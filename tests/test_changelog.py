@@ -49,3 +49,11 @@ def test_approximate_log_statistics_are_close(spark, sf01):
             lo = values[max(0, int((q - 0.01) * len(values)) - 1)]
             hi = values[min(len(values) - 1, int((q + 0.01) * len(values)) + 1)]
             assert lo <= got <= hi
+
+
+def test_late_changes_independent_of_block_size(spark, odd_dir):
+    records = read_change_log(spark, f"{odd_dir}/change_records.parquet")
+    base = sorted(map(tuple, changelog.late_changes(records).collect()))
+    assert base
+    for block in (1, 3, 1000):
+        assert sorted(map(tuple, changelog.late_changes(records, block=block).collect())) == base
