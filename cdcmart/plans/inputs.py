@@ -7,6 +7,8 @@ stream's bootstrap would.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.sources.lake import Lake
@@ -24,12 +26,25 @@ def silver_state(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS,
                  include_deleted: bool = False) -> dict[str, DataFrame]:
     """Live rows of each table's silver state, seeding missing tables from the extracts."""
     lake.ensure_namespaces()
-    for spec in specs:
-        if not lake.exists(spec.silver_table):
-            seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
+    missing = [spec for spec in specs if not lake.exists(spec.silver_table)]
+    run_together([lambda spec=spec: seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
+                  for spec in missing])
     return {spec.name: live(lake.read(spec.silver_table), spec, include_deleted) for spec in specs}
 
 
+def run_together(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Results come back in task order; the first failure is raised after all tasks ended.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def silver_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS) -> SourceTables:
     """The five tables for the marts, from silver; tables not in ``specs`` are left empty."""
     state = silver_state(spark, folder, lake, specs)

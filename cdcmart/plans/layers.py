@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
-from cdcmart.plans.inputs import silver_tables, snapshot_of
+from cdcmart.plans.inputs import run_together, silver_tables, snapshot_of
 from cdcmart.sources.tables import SourceTables
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
 from cdcmart.streaming.pipelines import (
@@ -105,9 +105,8 @@ def current_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS
     bronze = [start_bronze(spark, source, spec, lake) for spec in specs]
     for q in bronze:
         run_to_end(q)
-    for spec in specs:
-        if not lake.exists(spec.silver_table):
-            seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
+    run_together([lambda spec=spec: seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
+                  for spec in specs if not lake.exists(spec.silver_table)])
     silver = [start_silver(spark, spec, lake) for spec in specs]
     for q in silver:
         run_to_end(q)
@@ -148,13 +147,18 @@ def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataF
     failures = {}
     state = SourceTables(*(df.persist() for df in (tables.aisles, tables.departments, tables.products,
                                                    tables.orders, tables.items)))
-    for name, df in marts.all_marts(state, written_at).items():
-        table = marts.MART_TABLES[name]
+    def build(name: str, df: DataFrame):
         try:
-            path = lake.replace(df, table)
-            rows = spark.read.parquet(path).count()
-            report.append((name, rows))
+            path = lake.replace(df, marts.MART_TABLES[name])
+            return name, spark.read.parquet(path).count(), None
         except Exception as err:  # the mart's old table stays registered
+            return name, None, err
+
+    built = run_together([lambda n=n, d=d: build(n, d) for n, d in marts.all_marts(state, written_at).items()])
+    for name, rows, err in built:
+        if err is None:
+            report.append((name, rows))
+        else:
             failures[name] = err
     for df in (state.aisles, state.departments, state.products, state.orders, state.items):
         df.unpersist()

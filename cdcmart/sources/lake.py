@@ -59,9 +59,7 @@ class Lake:
     def ensure_namespaces(self) -> None:
         """Create the bronze, silver and gold databases when missing."""
         for layer in LAYERS:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{_quote(self.root + '/' + layer)}'"
-            )
+            self.ensure_database(layer)
 
     def location(self, table: str) -> str | None:
         """Storage location of a registered table, or None when it is not registered."""
@@ -88,16 +86,29 @@ class Lake:
         if loc is not None and not self.owns(loc):
             self.spark.sql(f"DROP TABLE {table}")
 
-    def register(self, table: str, path: str) -> None:
-        """Point ``table`` at the Parquet directory ``path``, creating it when missing."""
-        self.ensure_namespaces()
-        self.claim(table)
-        if self.exists(table):
+    def register(self, table: str, path: str, schema=None) -> None:
+        """Point ``table`` at the Parquet directory ``path``, creating it when missing.
+
+        A table of this lake with the same schema is repointed in place; one with another
+        schema, or one pointing into another lake, is registered anew.
+        """
+        loc = self.location(table)
+        if loc is not None and (not self.owns(loc) or
+                                (schema is not None and self.spark.table(table).schema != schema)):
+            self.spark.sql(f"DROP TABLE {table}")
+            loc = None
+        if loc is not None:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
             self.spark.catalog.refreshTable(table)
         else:
+            self.ensure_database(table.split(".", 1)[0])
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(path)}'")
 
+    def ensure_database(self, database: str) -> None:
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(self.root + '/' + database)}'")
+
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new directory and repoint ``table`` at it; returns the directory.
 
@@ -109,9 +120,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        if self.exists(table) and self.spark.table(table).schema != self.spark.read.parquet(path).schema:
-            self.spark.sql(f"DROP TABLE {table}")
-        self.register(table, path)
+        self.register(table, path, df.schema)
         return path
 
     def create_partitioned(self, df: DataFrame, table: str, column: str) -> str:

@@ -88,9 +88,21 @@ def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame, buckets: int
 
 def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,
                 snapshot_ms: int = SNAPSHOT_MS, guard: str = "version", buckets: int | None = None) -> bool:
-    """Apply the source extract as inserts at the snapshot time (older than any change)."""
+    """Apply the source extract as inserts at the snapshot time (older than any change).
+
+    Into a missing table the extract is written directly: after removing repeated keys every
+    seed row is already the newest change of its key, so no ordering step is needed. An
+    existing table takes the seed through the guarded upsert like any other batch.
+    """
     lake.ensure_namespaces()
-    return apply_changes(lake, spec, seed_changes(snapshot, spec, snapshot_ms, guard=guard), buckets)
+    seed = seed_changes(snapshot.dropDuplicates(list(spec.keys)), spec, snapshot_ms, guard=guard)
+    if lake.exists(spec.silver_table):
+        return apply_changes(lake, spec, seed, buckets)
+    if buckets:
+        lake.create_partitioned(seed.withColumn(BUCKET, bucket_of(spec, buckets)), spec.silver_table, BUCKET)
+    else:
+        lake.replace(seed, spec.silver_table)
+    return True
 
 
 def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str = "version",
