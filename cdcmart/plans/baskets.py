@@ -244,7 +244,7 @@ def copurchase_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 _ITEMS = "items AS (SELECT DISTINCT * FROM order_products)"
 

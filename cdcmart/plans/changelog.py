@@ -217,7 +217,7 @@ def same_millisecond_changes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over change_records.
+# Check SQL (DuckDB) over change_records.
 
 _META = """
 raw AS (SELECT topic, partition, "offset", timestamp, key, value, try(decode(value)) AS t

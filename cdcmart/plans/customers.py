@@ -261,7 +261,7 @@ def days_between_orders_distribution_job(spark: SparkSession, folder: str) -> Da
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 _ITEMS = "items AS (SELECT DISTINCT * FROM order_products)"
 

@@ -165,7 +165,7 @@ def order_sequence_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the state rule, over change_records and the source tables.
+# Check SQL (DuckDB) for the state rule, over change_records and the source tables.
 
 
 def _parsed_sql(spec: TableSpec) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables, distinct_rows, read_source_table
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
-from cdcmart.streaming.pipelines import live, seed_silver
+from cdcmart.streaming.layer_jobs import live, seed_silver
 
 
 def snapshot_of(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -33,7 +33,7 @@ def silver_state(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS,
 
 
 def run_together(tasks: list, max_workers: int = 8) -> list:
-    """Run independent Spark actions from driver threads so their jobs share the cluster.
+    """Run independent Spark actions from parallel threads so their jobs share the cluster.
 
     Results come back in task order; the first failure is raised after all tasks ended.
     """

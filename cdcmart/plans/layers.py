@@ -14,7 +14,7 @@ from cdcmart.sources.lake import Lake
 from cdcmart.plans.inputs import run_together, silver_tables, snapshot_of
 from cdcmart.sources.tables import SourceTables
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
-from cdcmart.streaming.pipelines import (
+from cdcmart.streaming.layer_jobs import (
     build_silver,
     live,
     run_to_end,

@@ -280,7 +280,7 @@ def top_products_per_department_job(spark: SparkSession, source_dir: str, k: int
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the source tables registered under their own names.
+# Check SQL (DuckDB dialect) over the source tables registered under their own names.
 # Rates use exact integer half-up rounding; Spark's and DuckDB's round differ on ties.
 
 _ITEMS = "items AS (SELECT DISTINCT * FROM order_products)"

@@ -133,7 +133,7 @@ def snapshot_to_changes_job(spark: SparkSession, folder: str, tables: tuple[str,
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Check SQL (DuckDB).
 
 _ITEMS = "items AS (SELECT DISTINCT * FROM order_products)"
 

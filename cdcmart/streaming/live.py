@@ -21,7 +21,7 @@ from cdcmart.plans.history import _parsed_sql
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import change_stream_source, foreach_batch_sink
 from cdcmart.specs import DEFAULT_TOPIC_PREFIX, ORDER_PRODUCTS, ORDERS
-from cdcmart.streaming.pipelines import run_to_end
+from cdcmart.streaming.layer_jobs import run_to_end
 
 CHANGE_LOG = "change_records.parquet"
 
@@ -203,7 +203,7 @@ def live_user_last_order_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB): the final result after the whole change log.
+# Check SQL (DuckDB): the final result after the whole change log.
 
 LIVE_ORDERS_PER_HOUR_SQL = f"""WITH {_parsed_sql(ORDERS)},
 d AS (SELECT DISTINCT ON (order_id, lsn) * FROM parsed),

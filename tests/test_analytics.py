@@ -1,4 +1,4 @@
-"""Basket, customer and data-check queries against reference SQL or brute force."""
+"""Basket, customer and data-check queries against check SQL or brute force."""
 
 from __future__ import annotations
 

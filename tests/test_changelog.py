@@ -1,4 +1,4 @@
-"""Change-log health queries against reference SQL and exact brute-force checks."""
+"""Change-log health queries against check SQL and exact brute-force checks."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Bronze and silver streams, and the batch state views, against reference SQL."""
+"""Bronze and silver streams, and the batch state views, against check SQL."""
 
 from __future__ import annotations
 

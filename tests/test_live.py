@@ -1,4 +1,4 @@
-"""Live streaming views: final results against reference SQL, and resume after a stop."""
+"""Live streaming views: final results against check SQL, and resume after a stop."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 
 from cdcmart.sources.lake import Lake
 from cdcmart.streaming import live
-from cdcmart.streaming.pipelines import run_to_end
+from cdcmart.streaming.layer_jobs import run_to_end
 from tests.oracle import assert_same
 
 CASES = [

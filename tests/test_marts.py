@@ -1,4 +1,4 @@
-"""Gold marts and the served query against reference SQL, on the sample and the odd tables."""
+"""Gold marts and the served query against check SQL, on the sample and the odd tables."""
 
 from __future__ import annotations
 

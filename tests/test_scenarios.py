@@ -21,7 +21,7 @@ from cdcmart.operators.state import changes_from_bronze, current_state, latest_p
 from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import AISLES, ORDERS, PRODUCTS, RECORD_SCHEMA
-from cdcmart.streaming.pipelines import apply_changes, build_silver, run_to_end, start_bronze, start_silver
+from cdcmart.streaming.layer_jobs import apply_changes, build_silver, run_to_end, start_bronze, start_silver
 
 T = 1700000000000
 
