@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_changes
 from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
 from cdcmart.plans.inputs import run_together, silver_tables, snapshot_of
@@ -181,3 +182,51 @@ def gold_refresh_job(spark: SparkSession, folder: str, lake: Lake | None = None)
     """All five marts over the silver state (seeded from the extracts), one report row per mart."""
     lake = lake or Lake.scratch(spark, "gold")
     return gold_refresh(spark, silver_tables(spark, folder, lake), lake)
+
+
+def gold_refresh_after_changes_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """The production refresh: bronze and silver for all five topics to the end of the log,
+    then all five marts from that one silver state (deleted rows excluded); one report row
+    per mart."""
+    lake = lake or Lake.scratch(spark, "refresh")
+    s = current_tables(spark, folder, lake, ALL_SPECS)
+    state = SourceTables(s[AISLES.name], s[DEPARTMENTS.name], s[PRODUCTS.name], s[ORDERS.name],
+                         s[ORDER_PRODUCTS.name])
+    return gold_refresh(spark, state, lake)
+
+
+def replay_differences(spec: TableSpec, streamed: DataFrame, bronze: DataFrame, seed: DataFrame) -> DataFrame:
+    """Keys where a streamed silver table differs from the newest change per key recomputed
+    in one batch from its seed and its whole bronze log.
+
+    issue: "missing_in_stream", "missing_in_batch" or "different" (entity columns or the
+    delete flag differ, nulls equal).
+    """
+    batch = latest_per_key(seed_changes(seed, spec).unionByName(changes_from_bronze(bronze, spec)), spec.keys)
+    cols = spec.value_columns + ["is_deleted"]
+    a = streamed.select(*spec.keys, *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
+    b = batch.select(*spec.keys, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
+    both = a.join(b, list(spec.keys), "full_outer")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"_s_{c}").eqNullSafe(F.col(f"_b_{c}"))
+    issue = (F.when(F.col("_in_s").isNull(), "missing_in_stream")
+             .when(F.col("_in_b").isNull(), "missing_in_batch")
+             .when(~same, "different"))
+    second = F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None).cast("long")
+    return both.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(
+        F.lit(spec.name).alias("table_name"), F.col(spec.keys[0]).alias("first_key"),
+        second.alias("second_key"), "issue")
+
+
+def silver_replay_check_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Stream every table into silver, then list keys where the streamed state differs from
+    a batch recomputation over the same seed and bronze log (an empty result is healthy)."""
+    lake = lake or Lake.scratch(spark, "replay")
+    current_tables(spark, folder, lake, ALL_SPECS, include_deleted=True)
+    parts = [replay_differences(spec, lake.read(spec.silver_table), lake.read(spec.bronze_table),
+                                snapshot_of(spark, folder, spec)) for spec in ALL_SPECS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

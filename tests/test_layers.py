@@ -69,3 +69,14 @@ def test_bucketed_silver_job_matches_whole_table(spark, odd_dir):
     spec = ALL_SPECS[3]
     bucketed = layers.silver_job(spark, odd_dir, spec, buckets=8)
     assert_same(bucketed, SILVER_SQL[spec.name], odd_dir)
+
+
+def test_streamed_silver_equals_batch_replay(spark, odd_dir):
+    assert layers.silver_replay_check_job(spark, odd_dir).count() == 0
+
+
+def test_refresh_after_changes_excludes_deleted(spark, odd_dir):
+    report = {r.mart: r.rows for r in layers.gold_refresh_after_changes_job(spark, odd_dir).collect()}
+    assert len(report) == 5
+    demand = spark.table("gold.order_demand_by_time").drop("gold_created_at")
+    assert_same(demand, history.DEMAND_BY_TIME_AFTER_CHANGES_SQL, odd_dir)
