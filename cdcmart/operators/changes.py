@@ -21,6 +21,16 @@ from cdcmart.specs import (
 )
 
 
+def parse_once(parsed: Column) -> Column:
+    """Evaluate a parse exactly once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection with the parse
+    inlined into each predicate, running the JSON parser several times per record. Emitting
+    the parsed value through a one-element generator keeps those filters above it.
+    """
+    return F.explode(F.array(parsed))
+
+
 def records_for_topic(records: DataFrame, spec: TableSpec, prefix: str = DEFAULT_TOPIC_PREFIX) -> DataFrame:
     """Records of one table's topic; the equality filter reaches the Parquet scan."""
     return records.filter(F.col("topic") == F.lit(spec.topic(prefix)))
@@ -37,7 +47,7 @@ def decode_records(records: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("key").cast("string").alias("key_text"),
         value_text.alias("value_text"),
         "topic", "partition", "offset", "timestamp",
-        parse_envelope(value_text, spec.schema).alias("env"),
+        parse_once(parse_envelope(value_text, spec.schema)).alias("env"),
     )
     return decoded.withColumn(
         "corrupt",
@@ -164,7 +174,8 @@ def envelope_meta(records: DataFrame) -> DataFrame:
         T.StructField("ts_ms", T.StringType(), True),
         T.StructField(CORRUPT_FIELD, T.StringType(), True),
     ])
-    env = F.from_json(value_text, meta_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    env = parse_once(F.from_json(value_text, meta_schema,
+                                 {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}))
     df = records.select("topic", "partition", "offset", "timestamp", "key", "value",
                         value_text.alias("_text"), env.alias("_env"))
     parsed = F.col("_text").isNotNull() & is_json_object(F.col("_text"), F.col("_env"))
