@@ -2,6 +2,7 @@
 
     python -m cdcmart list
     python -m cdcmart run top_products /data/grocer [--out /data/out/top_products] [--show 20]
+    python -m cdcmart load /exports/csv /data/lake
 
 The job's result is written as Parquet to ``--out`` when given, else its first rows are
 printed. Spark settings come from the usual ``spark-submit`` / ``SPARK_CONF`` mechanisms;
@@ -16,6 +17,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from cdcmart.plans import baskets, changelog, customers, history, layers, marts, models, quality
+from cdcmart.sources.bulk_load import bulk_load
+from cdcmart.sources.lake import Lake
+from cdcmart.specs import ALL_SPECS
 from cdcmart.streaming import live
 
 JOBS = {
@@ -110,10 +114,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding the Parquet extracts and change_records")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    load = sub.add_parser("load", help="bulk-load source tables from <folder>/<table>.csv files")
+    load.add_argument("folder", help="folder holding aisles.csv, departments.csv, products.csv, ...")
+    load.add_argument("lake", help="lake root; loaded tables are registered as source.<table>")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.command == "load":
+        spark = SparkSession.builder.appName("cdcmart-load").getOrCreate()
+        files = {s.snapshot: (f"{args.folder}/{s.snapshot}.csv", s) for s in ALL_SPECS}
+        report = bulk_load(spark, files, Lake(spark, args.lake))
+        report.show(truncate=False)
+        return 0 if all(r.loaded for r in report.collect()) else 1
     spark = SparkSession.builder.appName(f"cdcmart-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.folder)
     if args.out:

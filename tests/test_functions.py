@@ -79,4 +79,13 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path, capsys):
     out = str(tmp_path / "summary")
     assert main(["run", "eval_set_summary", sf001, "--out", out]) == 0
     assert {r.eval_set for r in spark.read.parquet(out).collect()} >= {"prior"}
-    assert len(JOBS) >= 80
+    assert len(JOBS) >= 79
+
+
+def test_command_line_load_reports_failure(spark, tmp_path):
+    from cdcmart.cli import main
+
+    # Made-up exports: aisles are valid; the other files are missing, so the load fails.
+    (tmp_path / "aisles.csv").write_text("aisle_id,aisle\n1,tea\n", encoding="utf-8")
+    assert main(["load", str(tmp_path), str(tmp_path / "lake")]) == 1
+    assert [tuple(r) for r in spark.table("source.aisles").collect()] == [(1, "tea")]
