@@ -215,7 +215,7 @@ state AS (SELECT * FROM ranked WHERE rn = 1)"""
 def silver_sql(spec: TableSpec) -> str:
     return f"""WITH {_state_sql(spec)}
 SELECT {", ".join(spec.columns)}, make_timestamp((ts_ms // 1000) * 1000000) AS updated_at,
-       coalesce(op = 'd', false) AS is_deleted
+       CAST(now() AS TIMESTAMP) AS ingested_at, coalesce(op = 'd', false) AS is_deleted
 FROM state"""
 
 
