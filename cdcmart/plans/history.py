@@ -168,48 +168,56 @@ def order_sequence_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 # Check SQL (DuckDB) for the state rule, over change_records and the source tables.
 
 
-def _parsed_sql(spec: TableSpec) -> str:
+def _parsed_sql(spec: TableSpec, prefix: str = "") -> str:
     casts = {"long": "BIGINT", "integer": "INTEGER", "string": "VARCHAR", "decimal": "DECIMAL(10,0)"}
     cols = ",\n         ".join(
         f"TRY_CAST(json_extract_string(img, '$.{f.name}') AS {casts[f.dataType.typeName()]}) AS {f.name}"
         for f in spec.schema.fields)
+    p = prefix
     return f"""
-raw AS (
+{p}raw AS (
   SELECT topic, partition, "offset", timestamp, try(decode(key)) AS key_text,
          try(decode(value)) AS t
   FROM change_records WHERE topic = 'grocer.source.{spec.name}' AND value IS NOT NULL),
-js AS (
-  SELECT *, CAST(t AS JSON) AS j FROM raw
+{p}js AS (
+  SELECT *, CAST(t AS JSON) AS j FROM {p}raw
   WHERE CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END),
-img AS (
+{p}img AS (
   SELECT *, CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN json_extract(j, '$.after')
                  WHEN json_type(j, '$.before') = 'OBJECT' THEN json_extract(j, '$.before') END AS img,
          json_extract_string(j, '$.op') AS op,
          TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT) AS ts_ms,
          TRY_CAST(json_extract_string(j, '$.source.lsn') AS BIGINT) AS lsn,
          TRY_CAST(json_extract_string(j, '$.source.ts_ms') AS BIGINT) AS source_ts_ms
-  FROM js),
-parsed AS (
+  FROM {p}js),
+{p}parsed AS (
   SELECT {cols},
          op, ts_ms, lsn, source_ts_ms, topic, partition, "offset", timestamp, key_text
-  FROM img)"""
+  FROM {p}img)"""
 
 
-def _state_sql(spec: TableSpec, until: str | None = None) -> str:
+def _state_sql(spec: TableSpec, until: str | None = None, prefix: str = "") -> str:
     cols = ", ".join(spec.columns)
     keys = ", ".join(spec.keys)
     key_ok = " AND ".join(f"{k} IS NOT NULL" for k in spec.keys)
     cutoff = f" AND ts_ms <= {until}" if until else ""
-    return f"""{_parsed_sql(spec)},
-ch AS (
-  SELECT {cols}, op, 1 AS tier, ts_ms, lsn, "offset" FROM parsed WHERE {key_ok}{cutoff}
+    p = prefix
+    return f"""{_parsed_sql(spec, prefix)},
+{p}ch AS (
+  SELECT {cols}, op, 1 AS tier, ts_ms, lsn, "offset" FROM {p}parsed WHERE {key_ok}{cutoff}
   UNION ALL
   SELECT DISTINCT {cols}, 'r' AS op, 0 AS tier, {SNAPSHOT_MS} AS ts_ms, NULL AS lsn, NULL AS "offset"
   FROM {spec.snapshot}),
-ranked AS (
+{p}ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY tier DESC, ts_ms DESC NULLS LAST,
-         lsn DESC NULLS LAST, "offset" DESC NULLS LAST) AS rn FROM ch),
-state AS (SELECT * FROM ranked WHERE rn = 1)"""
+         lsn DESC NULLS LAST, "offset" DESC NULLS LAST) AS rn FROM {p}ch),
+{p}state AS (SELECT * FROM {p}ranked WHERE rn = 1)"""
+
+
+def live_state_sql(spec: TableSpec, prefix: str) -> str:
+    """CTEs ending in ``<prefix>live``: the table's rows after the log, deletes removed."""
+    return f"""{_state_sql(spec, prefix=prefix)},
+{prefix}live AS (SELECT {", ".join(spec.columns)} FROM {prefix}state WHERE coalesce(op, '') <> 'd')"""
 
 
 def silver_sql(spec: TableSpec) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_changes
 from cdcmart.plans import marts
+from cdcmart.plans.history import live_state_sql
 from cdcmart.sources.lake import Lake
 from cdcmart.plans.inputs import run_together, silver_tables, snapshot_of
 from cdcmart.sources.tables import SourceTables
@@ -230,3 +231,9 @@ def silver_replay_check_job(spark: SparkSession, folder: str, lake: Lake | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+TOP_PRODUCTS_AFTER_CHANGES_SQL = "WITH " + ",".join(
+    live_state_sql(spec, prefix) for spec, prefix in
+    ((AISLES, "a_"), (DEPARTMENTS, "d_"), (PRODUCTS, "p_"), (ORDERS, "o_"), (ORDER_PRODUCTS, "i_"))
+) + "," + marts.top_products_sql("i_live", "p_live", "o_live", "d_live", "a_live", created=False)

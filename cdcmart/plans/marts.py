@@ -290,16 +290,19 @@ def _rate_sql(s: str, n: str) -> str:
     return f"CASE WHEN {n} > 0 THEN CAST((20000 * {s} + {n}) // (2 * {n}) AS DOUBLE) / 100 END"
 
 
-TOP_PRODUCTS_SQL = f"""
-WITH {_ITEMS},
+def top_products_sql(items: str, products: str, orders: str, departments: str, aisles: str,
+                     created: bool = True) -> str:
+    """The product ranking as SQL over the five named relations (ending a WITH list)."""
+    stamp = ",\n       CAST(now() AS TIMESTAMP) AS gold_created_at" if created else ""
+    return f"""
 f AS (
   SELECT i.product_id, p.product_name, p.aisle_id, a.aisle, p.department_id, d.department,
          i.order_id, o.user_id, i.reordered
-  FROM items i
-  LEFT JOIN products p ON i.product_id = p.product_id
-  LEFT JOIN shop_orders o ON i.order_id = o.order_id
-  LEFT JOIN departments d ON p.department_id = d.department_id
-  LEFT JOIN aisles a ON p.aisle_id = a.aisle_id),
+  FROM {items} i
+  LEFT JOIN {products} p ON i.product_id = p.product_id
+  LEFT JOIN {orders} o ON i.order_id = o.order_id
+  LEFT JOIN {departments} d ON p.department_id = d.department_id
+  LEFT JOIN {aisles} a ON p.aisle_id = a.aisle_id),
 g AS (
   SELECT product_id, product_name, aisle_id, aisle, department_id, department,
          count(*) AS total_purchases, count(DISTINCT order_id) AS distinct_orders,
@@ -307,11 +310,13 @@ g AS (
          {_rate_sql('sum(reordered)', 'count(reordered)')} AS reordered_rate_pct
   FROM f GROUP BY ALL)
 SELECT *, CAST(dense_rank() OVER (ORDER BY total_purchases DESC NULLS LAST,
-       distinct_orders DESC NULLS LAST, total_reorders DESC NULLS LAST) AS INTEGER) AS product_rank,
-       CAST(now() AS TIMESTAMP) AS gold_created_at
+       distinct_orders DESC NULLS LAST, total_reorders DESC NULLS LAST) AS INTEGER) AS product_rank{stamp}
 FROM g
 """
 
+
+TOP_PRODUCTS_SQL = f"""WITH {_ITEMS},{top_products_sql("items", "products", "shop_orders", "departments", "aisles")}"""
+
 TOP_AISLES_SQL = f"""
 WITH {_ITEMS},
 f AS (

@@ -80,3 +80,9 @@ def test_refresh_after_changes_excludes_deleted(spark, odd_dir):
     assert len(report) == 5
     demand = spark.table("gold.order_demand_by_time").drop("gold_created_at")
     assert_same(demand, history.DEMAND_BY_TIME_AFTER_CHANGES_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_ranking_after_changes_matches_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same(layers.top_products_after_changes_job(spark, folder), layers.TOP_PRODUCTS_AFTER_CHANGES_SQL, folder)
