@@ -254,3 +254,58 @@ g AS (SELECT user_id, count(*) AS orders, max(order_number) AS max_order_number,
 SELECT user_id, orders, max_order_number, distinct_numbers FROM g
 WHERE distinct_numbers <> orders OR max_order_number IS NULL OR max_order_number <> orders
    OR numbered <> orders"""
+
+
+def _deleted_keys_part(spec: TableSpec, prefix: str) -> str:
+    keys = ", ".join(spec.keys)
+    key_ok = " AND ".join(f"{k} IS NOT NULL" for k in spec.keys)
+    second = spec.keys[1] if len(spec.keys) > 1 else "CAST(NULL AS BIGINT)"
+    return f"""{_parsed_sql(spec, prefix)},
+{prefix}w AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY ts_ms DESC NULLS LAST, lsn DESC NULLS LAST,
+         "offset" DESC NULLS LAST) AS rn FROM {prefix}parsed WHERE {key_ok}),
+{prefix}del AS (
+  SELECT '{spec.name}' AS table_name, {spec.keys[0]} AS first_key, {second} AS second_key,
+         make_timestamp(ts_ms * 1000) AS deleted_at
+  FROM {prefix}w WHERE rn = 1 AND op = 'd')"""
+
+
+DELETED_KEYS_SQL = "WITH " + ",".join(
+    _deleted_keys_part(spec, f"t{i}_") for i, spec in enumerate(ALL_SPECS)
+) + "\n" + "\nUNION ALL\n".join(f"SELECT * FROM t{i}_del" for i in range(len(ALL_SPECS)))
+
+PRODUCT_HISTORY_SQL = f"""WITH {_parsed_sql(PRODUCTS)},
+v AS (
+  SELECT product_id, product_name, aisle_id, department_id, 0 AS tier, {SNAPSHOT_MS} AS ts_ms,
+         CAST(0 AS BIGINT) AS change_lsn, false AS is_deleted
+  FROM (SELECT DISTINCT * FROM products)
+  UNION ALL
+  SELECT DISTINCT ON (product_id, ts_ms, lsn) product_id, product_name, aisle_id, department_id, 1, ts_ms,
+         lsn, coalesce(op = 'd', false)
+  FROM parsed WHERE product_id IS NOT NULL)
+SELECT product_id, change_lsn, product_name, aisle_id, department_id, is_deleted,
+       make_timestamp(ts_ms * 1000) AS valid_from,
+       make_timestamp(lead(ts_ms) OVER w * 1000) AS valid_to,
+       lead(tier) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY product_id ORDER BY tier, ts_ms NULLS FIRST, change_lsn NULLS FIRST)"""
+
+PRODUCT_CHANGES_SINCE_SNAPSHOT_SQL = f"""WITH {_state_sql(PRODUCTS)},
+old AS (SELECT DISTINCT * FROM products),
+j AS (
+  SELECT coalesce(o.product_id, s.product_id) AS product_id, o.product_id IS NOT NULL AS in_snap,
+         s.product_id IS NOT NULL AND coalesce(s.op, '') <> 'd' AS alive,
+         o.product_name AS old_name, s.product_name AS new_name, o.aisle_id AS old_aisle_id,
+         s.aisle_id AS new_aisle_id, o.department_id AS old_department_id, s.department_id AS new_department_id
+  FROM old o FULL OUTER JOIN state s ON o.product_id = s.product_id),
+k AS (
+  SELECT *, CASE WHEN NOT in_snap AND alive THEN 'added'
+                 WHEN in_snap AND NOT alive THEN 'removed'
+                 WHEN in_snap AND alive AND NOT (old_name IS NOT DISTINCT FROM new_name
+                      AND old_aisle_id IS NOT DISTINCT FROM new_aisle_id
+                      AND old_department_id IS NOT DISTINCT FROM new_department_id) THEN 'modified' END
+           AS change_kind
+  FROM j)
+SELECT product_id, change_kind, old_name, CASE WHEN change_kind <> 'removed' THEN new_name END AS new_name,
+       old_aisle_id, CASE WHEN change_kind <> 'removed' THEN new_aisle_id END AS new_aisle_id,
+       old_department_id, CASE WHEN change_kind <> 'removed' THEN new_department_id END AS new_department_id
+FROM k WHERE change_kind IS NOT NULL"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,37 @@ def test_refresh_after_changes_excludes_deleted(spark, odd_dir):
 def test_ranking_after_changes_matches_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_same(layers.top_products_after_changes_job(spark, folder), layers.TOP_PRODUCTS_AFTER_CHANGES_SQL, folder)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_history_views_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same(history.deleted_keys_job(spark, folder), history.DELETED_KEYS_SQL, folder)
+    assert_same(history.product_history_job(spark, folder), history.PRODUCT_HISTORY_SQL, folder)
+    assert_same(history.product_changes_since_snapshot_job(spark, folder),
+                history.PRODUCT_CHANGES_SINCE_SNAPSHOT_SQL, folder)
+
+
+@pytest.mark.parametrize("spec", ALL_SPECS, ids=[s.name for s in ALL_SPECS])
+def test_snapshot_records_round_trip(spark, odd_dir, spec):
+    from cdcmart.operators.changes import bronze_rows
+    from cdcmart.plans import quality
+    from cdcmart.sources.tables import read_source_table
+
+    rows = read_source_table(spark, f"{odd_dir}/{spec.snapshot}.parquet", spec)
+    records = quality.snapshot_to_changes([(rows, spec)])
+    assert records.select("topic", "key").distinct().count() == records.count() == rows.distinct().count()
+    as_binary = records.select(
+        "topic", "partition", F.lit(0).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    decoded = bronze_rows(as_binary, spec)
+    assert decoded.filter(F.col("_op") != "r").count() == 0
+    assert decoded.filter(F.col("_corrupt_record").isNotNull()).count() == 0
+    back = sorted(map(tuple, decoded.select(spec.columns).collect()), key=repr)
+    assert back == sorted(map(tuple, rows.distinct().collect()), key=repr)
+    first = records.first()
+    envelope = json.loads(first.value)
+    assert envelope["before"] is None and envelope["ts_ms"] == 1772323200000
+    assert envelope["source"]["snapshot"] == "true" and envelope["source"]["table"] == spec.name
+    assert json.loads(first.key) == {k: envelope["after"][k] for k in spec.keys}
+    assert list(json.loads(first.key)) == list(spec.keys)
