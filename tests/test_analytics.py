@@ -180,3 +180,25 @@ def test_name_collisions_on_made_up_names(spark):
         ("departments", "dairy"): ([1, 2], 2),
         ("products", ""): ([1, 2], 1),
     }
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_name_collisions_match_python(spark, request, folder_name):
+    import unicodedata
+
+    folder = request.getfixturevalue(folder_name)
+    con = duck(folder)
+    expected = {}
+    for table, id_col, name_col in (("aisles", "aisle_id", "aisle"), ("departments", "department_id", "department"),
+                                    ("products", "product_id", "product_name")):
+        groups = defaultdict(lambda: (set(), set()))
+        for i, name in con.execute(f"SELECT {id_col}, {name_col} FROM {table} WHERE {name_col} IS NOT NULL").fetchall():
+            key = " ".join(unicodedata.normalize("NFKC", name).lower().split())
+            groups[key][0].add(i)
+            groups[key][1].add(name)
+        for key, (ids, names) in groups.items():
+            if len(ids) >= 2:
+                expected[(table, key)] = (sorted(ids), len(names))
+    got = {(r.table_name, r.normalized_name): (list(r.ids), r.variants)
+           for r in quality.name_collisions_job(spark, folder).collect()}
+    assert got == expected
