@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cdcmart.plans import baskets, changelog, customers, history, layers, marts, models, quality
+from cdcmart.plans import baskets, building_blocks, changelog, customers, history, layers, marts, models, quality
 from cdcmart.sources.bulk_load import bulk_load
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import ALL_SPECS
@@ -102,6 +102,9 @@ JOBS = {
     "customer_segments": models.customer_segments_job,
     "product_embeddings": models.product_embeddings_job,
     "similar_products": models.similar_products_job,
+    **{name[: -len("_job")]: fn for name, fn in vars(building_blocks).items()
+       if name.endswith("_job") and callable(fn) and getattr(fn, "__module__", "") == building_blocks.__name__},
+    "primary_key_check": quality.source_key_violations_job,
 }
 
 
