@@ -62,14 +62,66 @@ class Lake:
             self.ensure_database(layer)
 
     def location(self, table: str) -> str | None:
-        """Storage location of a registered table, or None when it is not registered."""
-        if not self.spark.catalog.tableExists(table):
+        """Storage location of a registered table, or None when it is not registered.
+
+        A table of this lake that a previous session wrote but this session's catalog does
+        not know is registered again first (see ``reattach``).
+        """
+        if not self.spark.catalog.tableExists(table) and not self.reattach(table):
             return None
         for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
             if row[0] == "Location":
                 return row[1]
         return None
 
+    def _list(self, path: str) -> list[tuple[str, str, int, bool]]:
+        """(name, path, modification time, is directory) of the entries under ``path``."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path):
+            return []
+        return [(st.getPath().getName(), st.getPath().toString(), st.getModificationTime(), st.isDirectory())
+                for st in fs.listStatus(hadoop_path)]
+
+    def reattach(self, table: str) -> bool:
+        """Register ``table`` from the newest complete version directory in this lake.
+
+        Versions are the ``v-*`` directories that ``replace`` and ``replace_partitions``
+        write, complete once they hold a success marker. A hash-bucketed table takes, for
+        each bucket, the newest version that holds that bucket. Returns whether the table
+        is registered afterwards.
+        """
+        versions = []
+        for name, path, _, is_dir in self._list(self.table_dir(table)):
+            if not (is_dir and name.startswith("v-")):
+                continue
+            entries = self._list(path)
+            done = [mtime for n, _, mtime, _ in entries if n == "_SUCCESS"]
+            if done:
+                buckets = {n: p for n, p, _, d in entries if d and "=" in n}
+                versions.append((done[0], path, buckets))
+        if not versions:
+            return False
+        versions.sort()
+        newest = versions[-1]
+        self.ensure_database(table.split(".", 1)[0])
+        if not newest[2]:
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(newest[1])}'")
+            return True
+        column = next(iter(newest[2])).split("=", 1)[0]
+        schema = self.spark.read.parquet(newest[1]).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({column}) "
+                       f"LOCATION '{_quote(newest[1])}'")
+        latest: dict[str, str] = {}
+        for _, _, buckets in versions:
+            latest.update(buckets)
+        for part, loc in sorted(latest.items()):
+            value = part.split("=", 1)[1]
+            self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column}={value}) LOCATION '{_quote(loc)}'")
+        return True
+
     def owns(self, location: str | None) -> bool:
         if location is None:
             return False

@@ -306,3 +306,23 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, tmp_path):
     plain = apply_batches(spark, tmp_path, AISLES, [first, later])
     assert bucketed == {k: (r.aisle, r.is_deleted) for k, r in state_of(plain, AISLES).items()}
     assert bucketed[(3,)] == ("new", False) and bucketed[(99,)] == ("added", False)
+
+
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_state_survives_a_lost_catalog(spark, tmp_path, buckets):
+    """A new session knows no tables: the lake re-registers its newest state and the next
+    batch upserts into it instead of starting over."""
+    log = Log(AISLES)
+    first = [log.record({"aisle_id": k}, "c", {"aisle_id": k, "aisle": f"a{k}"}, ms=k) for k in range(1, 9)]
+    second = [log.record({"aisle_id": 2}, "u", {"aisle_id": 2, "aisle": "new"}, ms=100)]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.ensure_namespaces()
+    apply_changes(lake, AISLES, changes_from_bronze(bronze_rows(frame(spark, first), AISLES), AISLES), buckets)
+    apply_changes(lake, AISLES, changes_from_bronze(bronze_rows(frame(spark, second), AISLES), AISLES), buckets)
+    before = {k: r.aisle for k, r in state_of(lake, AISLES).items()}
+    spark.sql(f"DROP TABLE {AISLES.silver_table}")
+    assert not spark.catalog.tableExists(AISLES.silver_table)
+    third = [log.record({"aisle_id": 9}, "c", {"aisle_id": 9, "aisle": "a9"}, ms=200)]
+    apply_changes(lake, AISLES, changes_from_bronze(bronze_rows(frame(spark, third), AISLES), AISLES), buckets)
+    after = {k: r.aisle for k, r in state_of(lake, AISLES).items()}
+    assert after == {**before, (9,): "a9"} and after[(2,)] == "new" and len(after) == 9
