@@ -165,6 +165,7 @@ def test_approximate_basket_statistics(spark, sf01):
 
 
 def test_name_collisions_on_made_up_names(spark):
+    # Names made up for the test: case, blanks, composed accents, empty and null names.
     aisles = spark.createDataFrame(
         [(1, "Fresh  Fruit"), (2, " fresh fruit"), (3, "Café"), (4, "café"), (5, None), (6, None),
          (7, "n/a"), (8, "")],
