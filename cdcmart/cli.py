@@ -108,6 +108,16 @@ JOBS = {
 }
 
 
+def describe(fn) -> str:
+    """First docstring line of a job, or of the function it wraps (same name without _job)."""
+    doc = fn.__doc__
+    if not doc:
+        module = sys.modules.get(fn.__module__)
+        inner = getattr(module, fn.__name__.removesuffix("_job"), None) if module else None
+        doc = getattr(inner, "__doc__", None)
+    return (doc or "").strip().splitlines()[0] if doc else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cdcmart", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -122,7 +132,9 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("lake", help="lake root; loaded tables are registered as source.<table>")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        width = max(map(len, JOBS))
+        for name in sorted(JOBS):
+            print(f"{name:<{width}}  {describe(JOBS[name])}")
         return 0
     if args.command == "load":
         spark = SparkSession.builder.appName("cdcmart-load").getOrCreate()
