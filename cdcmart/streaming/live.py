@@ -21,7 +21,7 @@ from cdcmart.plans.history import _parsed_sql
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import change_stream_source, foreach_batch_sink
 from cdcmart.specs import DEFAULT_TOPIC_PREFIX, ORDER_PRODUCTS, ORDERS
-from cdcmart.streaming.layer_jobs import run_to_end
+from cdcmart.streaming.layer_jobs import BUCKET, run_to_end
 
 CHANGE_LOG = "change_records.parquet"
 
@@ -33,17 +33,35 @@ def publish_complete(lake: Lake, table: str):
     return fn
 
 
-def publish_by_key(lake: Lake, table: str, keys: list[str]):
-    """foreachBatch callback for update output: emitted rows replace rows of their key."""
+def publish_by_key(lake: Lake, table: str, keys: list[str], buckets: int | None = None):
+    """foreachBatch callback for update output: emitted rows replace rows of their key.
+
+    Without ``buckets`` the table is rewritten per batch. With ``buckets`` it is
+    hash-partitioned by key and a batch rewrites only the buckets its keys fall in. The
+    micro-batch is read more than once; its state version is fixed, so the reads agree.
+    """
     def fn(batch: DataFrame, batch_id: int) -> None:
+        if buckets:
+            bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+            batch = batch.withColumn(BUCKET, bucket)
         if batch.isEmpty():
             return
-        if lake.exists(table):
-            kept = lake.read(table).join(batch.select(*keys), keys, "left_anti")
-            nxt = kept.unionByName(batch)
+        if not lake.exists(table):
+            if buckets:
+                lake.create_partitioned(batch, table, BUCKET)
+            else:
+                lake.replace(batch, table)
+            return
+        current = lake.read(table)
+        touched = None
+        if buckets:
+            touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+            current = current.filter(F.col(BUCKET).isin(touched))
+        nxt = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        if buckets:
+            lake.replace_partitions(nxt, table, BUCKET, touched)
         else:
-            nxt = batch
-        lake.replace(nxt, table)
+            lake.replace(nxt, table)
     return fn
 
 
@@ -150,11 +168,11 @@ def start_live_product_net_adds(spark: SparkSession, source: str, lake: Lake, fm
 
 
 def start_change_stream_dedup(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
-                              trigger: str | None = "availableNow",
-                              max_per_trigger: int | None = None) -> StreamingQuery:
+                              trigger: str | None = "availableNow", max_per_trigger: int | None = None,
+                              buckets: int | None = None) -> StreamingQuery:
     view = first_copies(_records(spark, source, None, fmt, max_per_trigger))
-    return foreach_batch_sink(view, publish_by_key(lake, "bronze.distinct_changes", ["topic", "key", "value"]),
-                              lake.checkpoint("change_stream_dedup"), None, trigger, "update")
+    publish = publish_by_key(lake, "bronze.distinct_changes", ["topic", "key", "value"], buckets)
+    return foreach_batch_sink(view, publish, lake.checkpoint("change_stream_dedup"), None, trigger, "update")
 
 
 def start_topic_throughput(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
@@ -167,9 +185,9 @@ def start_topic_throughput(spark: SparkSession, source: str, lake: Lake, fmt: st
 
 def start_live_user_last_order(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
                                trigger: str | None = "availableNow", max_per_trigger: int | None = None,
-                               prefix: str = DEFAULT_TOPIC_PREFIX) -> StreamingQuery:
+                               prefix: str = DEFAULT_TOPIC_PREFIX, buckets: int | None = None) -> StreamingQuery:
     view = user_last_orders(_records(spark, source, ORDERS.topic(prefix), fmt, max_per_trigger))
-    return foreach_batch_sink(view, publish_by_key(lake, "gold.live_user_last_order", ["user_id"]),
+    return foreach_batch_sink(view, publish_by_key(lake, "gold.live_user_last_order", ["user_id"], buckets),
                               lake.checkpoint("live_user_last_order"), None, trigger, "update")
 
 

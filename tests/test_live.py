@@ -66,3 +66,19 @@ def test_live_view_resumes_after_stop(spark, sf001, tmp_path, name, start, table
         full = live.change_stream_dedup_job(spark, sf001)
         assert sorted(map(tuple, out.select("topic", "partition", "offset").collect())) == \
             sorted(map(tuple, full.select("topic", "partition", "offset").collect()))
+
+
+def test_bucketed_keyed_views_resume_and_match(spark, sf001, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    parts = _split_log(os.path.join(sf001, "change_records.parquet"), str(staged), 3)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.ensure_namespaces()
+    for i, part in enumerate(parts):
+        os.rename(part, inbox / f"part-{i}.parquet")
+        run_to_end(live.start_live_user_last_order(spark, str(inbox), lake, buckets=4))
+    out = lake.read("gold.live_user_last_order").drop("_bucket")
+    assert_same(out, live.LIVE_USER_LAST_ORDER_SQL, sf001)
+    assert len(spark.sql("SHOW PARTITIONS gold.live_user_last_order").collect()) <= 4
