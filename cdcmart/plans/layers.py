@@ -237,3 +237,14 @@ TOP_PRODUCTS_AFTER_CHANGES_SQL = "WITH " + ",".join(
     live_state_sql(spec, prefix) for spec, prefix in
     ((AISLES, "a_"), (DEPARTMENTS, "d_"), (PRODUCTS, "p_"), (ORDERS, "o_"), (ORDER_PRODUCTS, "i_"))
 ) + "," + marts.top_products_sql("i_live", "p_live", "o_live", "d_live", "a_live", created=False)
+
+GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, count(*) AS rows, CAST(now() AS TIMESTAMP) AS written_at FROM ({sql})"
+    for name, sql in (
+        ("top_products", marts.TOP_PRODUCTS_SQL),
+        ("top_aisles", marts.TOP_AISLES_SQL),
+        ("reorder_rate_by_department", marts.REORDER_RATE_BY_DEPARTMENT_SQL),
+        ("order_demand_by_time", marts.ORDER_DEMAND_BY_TIME_SQL),
+        ("average_basket_size", marts.AVERAGE_BASKET_SIZE_SQL),
+    )
+)

@@ -121,3 +121,11 @@ def test_gold_refresh_reports_each_mart(spark, odd_dir):
     assert set(report) == set(marts.MART_TABLES)
     for name, table in marts.MART_TABLES.items():
         assert spark.table(table).count() == report[name] > 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_gold_refresh_matches_sql(spark, request, folder_name):
+    from cdcmart.plans import layers
+
+    folder = request.getfixturevalue(folder_name)
+    assert_same(layers.gold_refresh_job(spark, folder), layers.GOLD_REFRESH_SQL, folder, ignore=("written_at",))
