@@ -248,3 +248,13 @@ GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
         ("average_basket_size", marts.AVERAGE_BASKET_SIZE_SQL),
     )
 )
+
+# The five marts over the state after the change log: the source names are shadowed by
+# the replayed live rows, so each mart's own SQL runs unchanged.
+GOLD_REFRESH_AFTER_CHANGES_SQL = "WITH " + ",".join(
+    live_state_sql(spec, prefix) for spec, prefix in
+    ((AISLES, "a_"), (DEPARTMENTS, "d_"), (PRODUCTS, "p_"), (ORDERS, "o_"), (ORDER_PRODUCTS, "i_"))
+) + """,
+aisles AS (SELECT * FROM a_live), departments AS (SELECT * FROM d_live), products AS (SELECT * FROM p_live),
+shop_orders AS (SELECT * FROM o_live), order_products AS (SELECT * FROM i_live)
+""" + GOLD_REFRESH_SQL

@@ -122,3 +122,10 @@ def test_snapshot_records_round_trip(spark, odd_dir, spec):
     assert envelope["source"]["snapshot"] == "true" and envelope["source"]["table"] == spec.name
     assert json.loads(first.key) == {k: envelope["after"][k] for k in spec.keys}
     assert list(json.loads(first.key)) == list(spec.keys)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_refresh_after_changes_matches_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same(layers.gold_refresh_after_changes_job(spark, folder), layers.GOLD_REFRESH_AFTER_CHANGES_SQL,
+                folder, ignore=("written_at",))
