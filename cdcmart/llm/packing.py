@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcmart.llm.common import materialise, read_table
-from cdcmart.llm.tokens import json_encoder, text_slices, tokenizer_file
+from cdcmart.llm.tokens import rank_encoder, text_slices, tokenizer_file
 
 SEQUENCE = 1024
 #: Tokens of one window, about one optimiser step.
@@ -39,7 +39,7 @@ def queued_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, te
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def encode(batches):
-        encoder, part, ahead = json_encoder(tokenizer), TaskContext.get().partitionId(), {}
+        encoder, part, ahead = rank_encoder(tokenizer), TaskContext.get().partitionId(), {}
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in text_slices(texts):
@@ -143,6 +143,6 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def piece_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    pieces = pack(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    pieces = pack(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source", "window")

@@ -6,12 +6,14 @@ a word, so a text is encoded part by part and equal parts are encoded once.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
 #: A space inside a run of white space: there the run, not the space, decides the split.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -23,7 +25,7 @@ class PartEncoder:
     The cache is emptied when it holds ``entries`` parts, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int = 1_000_000):
         self.encode = encode
         self.entries = entries
         self.first: dict[str, bytes] = {}
@@ -55,23 +57,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
-def json_encoder(path: str) -> PartEncoder:
-    """Encoder for a ``tokenizers`` file: ids as little-endian unsigned 32-bit integers.
+#: How texts are split before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Strings of special tokens in a text are ordinary text.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens of a rank file with their ranks, which are their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    return PartEncoder(encode)
+@lru_cache(maxsize=2)
+def rank_encoder(path: str) -> PartEncoder:
+    """Encoder for a rank file: ids as little-endian unsigned 32-bit integers.
+
+    Strings of special tokens in a text are ordinary text.
+    """
+    encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
+    return PartEncoder(lambda parts: [np.array(encode(p), "<u4").tobytes() for p in parts])
 
 
 def text_slices(texts: list[str], limit: int = 4_000_000):
