@@ -87,7 +87,8 @@ class Vocabulary:
         out = {p: int(self.ranks[p]).to_bytes(4, "little") for p in pieces if p in self.ranks}
         rest = sorted(set(pieces).difference(out), key=len)
         while rest and len(rest[-1]) > LONG:
-            out[rest[-1]] = self._merge_long(rest.pop())
+            piece = rest.pop()
+            out[piece] = self._merge_long(piece)
         start = 0
         while start < len(rest):
             # One bucket: lengths up to a quarter more than its shortest, bounded in cells.

@@ -43,7 +43,7 @@ def queued_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, te
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in text_slices(texts):
-                ids = [x + end for x in encoder(texts[a:b])]
+                ids = [encoder(t) + end for t in texts[a:b]]
                 sizes, before = [len(x) // 4 for x in ids], []
                 queues = batch.column("queue").slice(a, b - a).to_pylist()
                 for q, n in zip(queues, sizes):

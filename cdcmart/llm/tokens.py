@@ -68,13 +68,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def rank_encoder(path: str) -> PartEncoder:
-    """Encoder for a rank file: ids as little-endian unsigned 32-bit integers.
+def rank_encoder(path: str) -> Callable[[str], bytes]:
+    """Encoder for a rank file: a text's ids as little-endian unsigned 32-bit integers.
 
     Strings of special tokens in a text are ordinary text.
     """
-    encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={}).encode_ordinary
-    return PartEncoder(lambda parts: [np.array(encode(p), "<u4").tobytes() for p in parts])
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 def text_slices(texts: list[str], limit: int = 4_000_000):
