@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdcmart.sources.lake import shared_checkpoint_dir
 
@@ -34,3 +35,11 @@ def other_columns(df: DataFrame, *taken: str) -> list[str]:
     """Columns of ``df`` whose names a result's own columns do not take."""
     names = {t.lower() for t in taken}
     return [c for c in df.columns if c.lower() not in names]
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df``, marked for broadcasting when it has at most ``rows`` rows.
+
+    For narrow tables read from files, where counting is cheap. A larger one is shuffled.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

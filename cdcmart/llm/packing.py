@@ -133,16 +133,17 @@ def sequences(pieces: DataFrame, sequence: int = SEQUENCE, pad_id: int = END_OF_
     return rows.withColumn("ids", F.when(F.expr("(length & (length - 1)) = 0"), F.col("ids")).otherwise(padded))
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every token of every document lies in the packed training sequences.
+def packed(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every token of ``docs`` lies in the packed training sequences.
 
     One row per piece: the document, the piece's start and length in its ids, a checksum of
-    these ids, and its sequence and offset.
+    these ids, and its sequence and offset. The stage needs no other table of ``folder``.
     """
-    return piece_index(read_table(spark, folder, "documents"), tokenizer_dir)
-
-
-def piece_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     pieces = pack(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source", "window")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents of the corpus, packed."""
+    return packed(spark, read_table(spark, folder, "documents"), folder)
