@@ -13,11 +13,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from cdcmart.llm.common import materialise, read_table
+from cdcmart.llm.common import broadcast_if_small, materialise, read_table
 from cdcmart.llm.hashing import mix, shingles
 from cdcmart.llm.tokens import text_slices
 
@@ -101,11 +101,13 @@ def with_successor(df: DataFrame, order: str, parts: int | None = None) -> DataF
         return pa.array(np.where(keys.is_null().to_numpy(zero_copy_only=False), 0, found), pa.int32())
 
     keyed = df.withColumn("range", range_of(F.col(order))).withColumn("tie", F.xxhash64(*df.columns))
+    # One row per range: its first row's key, and the range before it (for the first, the last).
+    every = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = materialise(keyed.groupBy("range").agg(F.min(F.struct(order, "tie")).alias("first"))
-                         .select("range", F.col(f"first.{order}").alias("key"), F.col("first.tie").alias("tie")), "range-starts")
-    held = sorted(r[0] for r in firsts.select("range").collect())
-    before = spark.createDataFrame(list(zip(held, held[-1:] + held[:-1])), "range int, before int")
-    borrowed = (keyed.join(firsts.join(before, "range").select(F.col("range").alias("r"), F.col("key"), F.col("tie").alias("t"), "before"),
+                         .select(F.col("range").alias("r"), F.col(f"first.{order}").alias("key"), F.col("first.tie").alias("t"),
+                                 F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(every)).alias("before")),
+                         "range-starts")
+    borrowed = (keyed.join(broadcast_if_small(firsts),
                            (F.col("range") == F.col("r")) & F.col(order).eqNullSafe(F.col("key")) & (F.col("tie") == F.col("t")))
                 .dropDuplicates(["range"]).select(*df.columns, F.col("before").alias("range"), "tie", F.lit(True).alias("borrowed")))
     return (keyed.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
