@@ -25,7 +25,7 @@ class PartEncoder:
     The cache is emptied when it holds ``entries`` parts, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int = 800_000):
         self.encode = encode
         self.entries = entries
         self.first: dict[str, bytes] = {}
