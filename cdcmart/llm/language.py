@@ -82,8 +82,8 @@ class Model:
 
     def word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         begin, script, counts, cells = words(texts)
-        if not len(begin):
-            return begin, counts, np.zeros((0, len(self.languages)), np.float32), np.zeros(0, bool)
+        if not len(begin) or not self.languages:
+            return begin, counts, np.zeros((len(begin), len(self.languages)), np.float32), np.zeros(len(begin), bool)
         sums = np.add.reduceat(self.scores[cells], begin, axis=0)
         known = self.scripts[script]
         return begin, counts, np.where(known, sums, sums.min(1, keepdims=True) - 4 * SWITCH), known.any(1)
@@ -115,7 +115,7 @@ class Model:
     def spans(self, texts: list[str]) -> list[dict]:
         """For each text its main language, that language's share of the words, and the spans."""
         begin, counts, scores, known = self.word_scores(texts)
-        label = np.where(known, self.labels(scores, counts), -1) if len(begin) else np.zeros(0, int)
+        label = np.where(known, self.labels(scores, counts), -1) if known.any() else np.full(len(begin), -1)
         out, word, at = [], 0, 0
         for text, n in zip(texts, counts.tolist()):
             own, first = label[word:word + n], begin[word:word + n] - at
@@ -123,7 +123,7 @@ class Model:
             top = int(totals[1:].argmax()) if len(self.languages) else 0
             edges = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if n else []
             cuts = [0, *first[edges[1:]].tolist(), len(text)] if n else []
-            main = self.languages[top] if n and totals[top + 1] else UNKNOWN
+            main = self.languages[top] if n and totals[1:].any() else UNKNOWN
             out.append({"language": main, "share": float(totals[top + 1] / n) if n and main != UNKNOWN else 0.0,
                         "spans": [{"language": self.languages[own[e]] if own[e] >= 0 else UNKNOWN, "start": a, "stop": b}
                                   for e, a, b in zip(edges, cuts, cuts[1:])]})

@@ -73,12 +73,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
             .withColumn("sorted", F.sort_array(F.expr(windows).cast("array<bigint>")))
             .withColumn("places", F.sort_array(F.expr(f"transform({twice}, v -> v & low)")))
-            .select("row.*", F.col("n_words").cast("long").alias("n_words"), F.length("solid").cast("long").alias("word_chars"),
-                    (F.length("solid") - F.length(F.translate("solid", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                    F.size("lines").cast("long").alias("n_lines"),
-                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                    F.expr("aggregate(transform(places, (p, k) -> least(3L, get(places, k + 1) - p)), 0L, (a, x) -> a + x)")
-                    .alias("n_repeat_words")))
+            # One element to a row: filters on the measures stay above, where each is computed once.
+            .select("row", F.explode(F.array(F.struct(
+                F.col("n_words").cast("long").alias("n_words"), F.length("solid").cast("long").alias("word_chars"),
+                (F.length("solid") - F.length(F.translate("solid", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                F.size("lines").cast("long").alias("n_lines"),
+                (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+                F.expr("aggregate(transform(places, (p, k) -> least(3L, get(places, k + 1) - p)), 0L, (a, x) -> a + x)")
+                .alias("n_repeat_words")))).alias("measures")).select("row.*", "measures.*"))
 
 
 def ledger(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -3,7 +3,7 @@
 Sets of shingles are split recursively: in a node each set follows the few of its shingles
 whose hash, drawn anew for the node, is small. Sets that share much of their content keep
 meeting on the same paths. Small nodes are compared by brute force and larger ones are split
-further; what does not fall apart within DEPTH steps is a dense group, compared in blocks.
+further; what does not fall apart is a dense group, compared in blocks.
 Independent runs repeat this until a pair at the threshold is met with the wanted recall.
 Every comparison is exact.
 """
@@ -27,6 +27,8 @@ RECALL = 0.99
 DEPTH = 3
 #: Nodes with more sets are split further.
 SMALL = 200
+#: A node that keeps this share of its parent's sets does not fall apart: it is compared at once.
+DENSE = 0.8
 #: Sets compared with each other in one step of a dense node.
 BLOCK = 2048
 U = np.uint64
@@ -96,14 +98,15 @@ def leaves(texts: DataFrame) -> DataFrame:
         rows = texts.select("row", F.explode(F.arrays_zip(F.col(f"parents{depth}").alias("parent"), F.col(f"nodes{depth}").alias("node"))).alias("n"))
         rows = rows.select("row", F.col("n.parent").alias("parent"), F.col("n.node").alias("node"))
         if split is not None:
-            rows = rows.join(broadcast_if_small(split), "parent", "left_semi")
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.sum(F.xxhash64("row") % (1 << 40)).alias("members")).where("size > 1")
+            rows = rows.join(broadcast_if_small(split), "parent")
+        above = F.lit(None).cast("long") if split is None else F.max("above")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), above.alias("above"), F.sum(F.xxhash64("row") % (1 << 40)).alias("members")).where("size > 1")
         sizes = materialise(sizes, "node-sizes")
         last = depth == DEPTH
-        chosen = sizes if last else sizes.where(F.col("size") <= SMALL)
-        chosen = materialise(chosen.groupBy("size", "members").agg(F.min("node").alias("node")).select("node", "size"), "chosen-nodes")
+        ready = F.lit(last) | (F.col("size") <= SMALL) | F.coalesce(F.col("size") >= DENSE * F.col("above"), F.lit(False))
+        chosen = materialise(sizes.where(ready).groupBy("size", "members").agg(F.min("node").alias("node")).select("node", "size"), "chosen-nodes")
         found.append(rows.join(broadcast_if_small(chosen), "node").select("node", "row", "size"))
-        split = materialise(sizes.where(F.col("size") > SMALL).select(F.col("node").alias("parent")), "split-nodes")
+        split = materialise(sizes.where(~ready).select(F.col("node").alias("parent"), F.col("size").alias("above")), "split-nodes")
         if not last and split.isEmpty():
             break
     out = found[0]
