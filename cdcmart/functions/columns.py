@@ -32,10 +32,12 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a complete JSON object.
 
     The parser's corrupt-record field is set for both malformed text and for objects with
-    a mistyped field, so only those rare rows pay for a second, key-only scan.
+    a mistyped field, so only those rare rows pay for a second, key-only scan. Blank text
+    parses to null, and text after the object shows at its end.
     """
     suspicious = parsed[CORRUPT_FIELD].isNotNull()
-    return text.isNotNull() & (~suspicious | F.json_object_keys(text).isNotNull())
+    closed = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
+    return text.isNotNull() & parsed.isNotNull() & closed & (~suspicious | F.json_object_keys(text).isNotNull())
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:

@@ -190,6 +190,8 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
         ranks = nxt.drop("_prev")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_iter} iterations")
     multi.unpersist()
     nodes.unpersist()
     return ranks.select("product_id", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import epoch_ms_to_second, epoch_ms_to_timestamp, half_up_pct
 from cdcmart.operators.changes import bronze_rows, decode_records, parsed_changes, records_for_topic, row_image
+from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
 from cdcmart.operators.ranking import global_dense_rank, top_k
 from cdcmart.operators.state import (
@@ -62,11 +63,17 @@ def rate_limited_source_job(spark: SparkSession, folder: str, max_files: int = 1
     micro-batch with the records it read (all topics) and the orders rows the table holds."""
     lake = Lake.scratch(spark, "capped")
     lake.ensure_namespaces()
-    q = start_bronze(spark, _log(folder), ORDERS, lake, max_per_trigger=max_files)
-    run_to_end(q)
-    batches = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress if p["numInputRows"] > 0]
+    run_to_end(start_bronze(spark, _log(folder), ORDERS, lake, max_per_trigger=max_files))
+    counts = lake.table_dir("gold.batch_sizes")
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        size = batch.agg(F.count(F.lit(1)).alias("input_rows"))
+        size.select(F.lit(batch_id).cast("long").alias("batch_id"), "input_rows").write.mode("overwrite").parquet(f"{counts}/batch-{batch_id}")
+
+    run_to_end(foreach_batch_sink(change_stream_source(spark, _log(folder), max_per_trigger=max_files), record,
+                                  lake.checkpoint("batch_sizes"), None))
     total = lake.read(ORDERS.bronze_table).agg(F.count(F.lit(1))).scalar()
-    return spark.createDataFrame(batches, "batch_id long, input_rows long").withColumn("table_rows", total)
+    return spark.read.parquet(f"{counts}/batch-*").filter("input_rows > 0").withColumn("table_rows", total)
 
 
 def append_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,13 +203,15 @@ def column_projection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def optional_equality_filter_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The product ranking kept for the department of its best product, and unfiltered when
-    the value is empty."""
+    """The product ranking for the department of its best product, and the whole ranking, as an
+    empty value gives it; ``wanted`` names the value."""
     t = SourceTables.from_folder(spark, folder)
     ranking = marts.top_products(t.products, t.orders, t.departments, t.aisles, t.items)
     best = ranking.filter(F.col("department").isNotNull()).orderBy("product_rank", "product_id") \
         .select("department").limit(1).scalar()
-    return ranking.filter(F.col("department") == best)
+    value = spark.range(1).select(best.alias("value")).first()[0]
+    return keep_equal(ranking, "department", value).withColumn("wanted", F.lit(value).cast("string")).unionByName(
+        keep_equal(ranking, "department", None).withColumn("wanted", F.lit(None).cast("string")))
 
 
 def epoch_ms_to_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,8 +366,9 @@ def late_change_guard_job(spark: SparkSession, folder: str) -> DataFrame:
     changes = _orders_changes(spark, folder)
     middle = changes.agg(F.percentile_approx(F.col("_version.ts_ms"), 0.5)).scalar()
     apply_changes(lake, ORDERS, seed_changes(snapshot_of(spark, folder, ORDERS), ORDERS))
-    apply_changes(lake, ORDERS, changes.filter(F.col("_version.ts_ms") > middle))
-    apply_changes(lake, ORDERS, changes.filter(~(F.col("_version.ts_ms") > middle)))
+    newer = F.coalesce(F.col("_version.ts_ms") > middle, F.lit(False))
+    apply_changes(lake, ORDERS, changes.filter(newer))
+    apply_changes(lake, ORDERS, changes.filter(~newer))
     return silver_view(lake.read(ORDERS.silver_table), ORDERS)
 
 

@@ -7,6 +7,8 @@ key the change with the highest (ts_ms, lsn, offset) wins, nulls lowest.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ def state_after_log(snapshot: DataFrame | None, records: DataFrame, spec: TableS
         changes = changes.filter(F.col("ts_ms") <= until_ms)
     rows = changes_from_parsed(changes, spec, ingested_at=F.col("timestamp"))
     if snapshot is not None:
-        rows = seed_changes(snapshot, spec, loaded_at=F.lit(None).cast("timestamp")).unionByName(rows)
+        seeds = seed_changes(snapshot, spec, loaded_at=F.lit(None).cast("timestamp"))
+        if until_ms is not None:
+            seeds = seeds.filter(F.lit(SNAPSHOT_MS) <= until_ms)
+        rows = seeds.unionByName(rows)
     return current_state(rows, spec, include_deleted)
 
 
@@ -68,7 +73,7 @@ def deleted_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_as_of(snapshot: DataFrame, records: DataFrame, moment: str = DEFAULT_AS_OF) -> DataFrame:
     """The orders table as it stood at ``moment`` (UTC), by commit time, not arrival."""
-    until = F.unix_millis(F.to_timestamp(F.lit(moment)))
+    until = F.lit(round(datetime.fromisoformat(moment).replace(tzinfo=timezone.utc).timestamp() * 1000))
     state = state_after_log(snapshot, records, ORDERS, include_deleted=False, until_ms=until)
     return state.select(*ORDERS.columns, epoch_ms_to_timestamp(F.col("_version.ts_ms")).alias("changed_at"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.columns import half_up_pct
+from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
 from cdcmart.operators.ranking import dense_rank_by_value, global_dense_rank, top_k
 from cdcmart.plans.inputs import silver_tables
@@ -178,10 +179,7 @@ def top_products_query(ranking: DataFrame, limit: int = 10, department: str | No
     """
     if isinstance(limit, bool) or not isinstance(limit, int) or not 1 <= limit <= 50:
         raise ValueError(f"limit must be an integer from 1 to 50, got {limit!r}")
-    rows = ranking
-    if department is not None and department != "":
-        rows = rows.filter(F.col("department") == F.lit(department))
-    rows = rows.withColumnRenamed("reordered_rate_pct", "reorder_rate_pct")
+    rows = keep_equal(ranking, "department", department).withColumnRenamed("reordered_rate_pct", "reorder_rate_pct")
     return top_k(rows, [F.col("product_rank").asc(), F.col("product_id").asc()], limit).select(TOP_PRODUCTS_COLUMNS)
 
 

@@ -65,10 +65,16 @@ class Lake:
         """Storage location of a registered table, or None when it is not registered.
 
         A table of this lake that a previous session wrote but this session's catalog does
-        not know is registered again first (see ``reattach``).
+        not know, or knows from another lake, is registered again first (see ``reattach``).
         """
         if not self.spark.catalog.tableExists(table) and not self.reattach(table):
             return None
+        found = self._registered_at(table)
+        if not self.owns(found) and self.reattach(table):
+            return self._registered_at(table)
+        return found
+
+    def _registered_at(self, table: str) -> str | None:
         for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
             if row[0] == "Location":
                 return row[1]
@@ -103,8 +109,9 @@ class Lake:
                 versions.append((done[0], path, buckets))
         if not versions:
             return False
-        versions.sort()
+        versions.sort(key=lambda v: v[:2])
         newest = versions[-1]
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.ensure_database(table.split(".", 1)[0])
         if not newest[2]:
             self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(newest[1])}'")
@@ -206,6 +213,14 @@ class Lake:
         self.spark.catalog.refreshTable(table)
         return path
 
+    def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """This lake's append-only ``table`` as a stream, read by path: another lake may have
+        registered the same name."""
+        reader = self.spark.readStream.schema(self.spark.table(table).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(self.table_dir(table))
+
     def read(self, table: str) -> DataFrame:
         """Current rows of a registered table, refreshed against repointing by other sessions."""
         self.spark.catalog.refreshTable(table)

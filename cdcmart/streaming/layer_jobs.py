@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cdcmart.operators.changes import bronze_rows
 from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_changes, upsert
 from cdcmart.sources.lake import Lake
-from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink, table_stream_source
+from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink
 from cdcmart.specs import DEFAULT_TOPIC_PREFIX, SNAPSHOT_MS, TableSpec
 
 
@@ -114,7 +114,7 @@ def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str =
     (ts_ms, lsn, offset); ``guard="seconds"`` compares whole seconds only).
     """
     lake.ensure_namespaces()
-    stream = table_stream_source(spark, spec.bronze_table, max_files_per_trigger)
+    stream = lake.stream(spec.bronze_table, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         apply_changes(lake, spec, changes_from_bronze(batch, spec, guard), buckets)
