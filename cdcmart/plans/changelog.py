@@ -48,31 +48,66 @@ def change_log_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+#: Offsets that one task compares when looking for gaps.
+OFFSET_BLOCK = 1_000_000
+
+
+def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Runs of offsets missing between the first and last offset seen per topic partition.
 
-    Gap edges are found with anti-joins on (topic, partition, offset), which spread over all
-    tasks however large a partition is; only the gap edges, a tiny fraction of the log, are
-    then numbered within their topic partition to pair each start with its end.
+    Each offset is compared with the one before it within a block of offsets, and each
+    block's first offset with the last one of the block before it. A task sorts one block,
+    however long a partition's log is; the second step sees one row per block.
+    """
+    log = ["topic", "partition"]
+    present = records.select(*POSITION).distinct().withColumn("_block", F.floor(F.col("offset") / block))
+    inside = present.withColumn("_before", F.lag("offset").over(Window.partitionBy(*log, "_block").orderBy("offset")))
+    blocks = present.groupBy(*log, "_block").agg(F.min("offset").alias("offset"), F.max("offset").alias("_last"))
+    between = blocks.withColumn("_before", F.lag("_last").over(Window.partitionBy(*log).orderBy("_block")))
+    steps = inside.select(*POSITION, "_before").unionByName(between.select(*POSITION, "_before"))
+    return steps.filter(F.col("offset") - F.col("_before") > 1).select(
+        *log, (F.col("_before") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"),
+        (F.col("offset") - F.col("_before") - 1).alias("missing"),
+    )
+
+
+def bronze_backlog(records: DataFrame, bronze: DataFrame) -> DataFrame:
+    """How far the bronze log is behind the change topic, per topic partition.
+
+    ``bronze`` holds the positions (_topic, _partition, _offset) of written records, such as
+    the bronze tables themselves. Records above the last written offset are pending, all of
+    them where nothing was written; pending_since is the arrival of the oldest one.
     """
-    present = records.select(*POSITION).distinct()
-    bounds = present.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    after = present.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    before = present.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    starts = (after.join(present, POSITION, "left_anti").join(bounds, ["topic", "partition"])
-              .filter(F.col("offset") < F.col("_hi")).select("topic", "partition", F.col("offset").alias("edge")))
-    ends = (before.join(present, POSITION, "left_anti").join(bounds, ["topic", "partition"])
-            .filter(F.col("offset") > F.col("_lo")).select("topic", "partition", F.col("offset").alias("edge")))
-    w = Window.partitionBy("topic", "partition").orderBy("edge")
-    s = starts.withColumn("_n", F.row_number().over(w)).withColumnRenamed("edge", "gap_start")
-    e = ends.withColumn("_n", F.row_number().over(w)).withColumnRenamed("edge", "gap_end")
-    return s.join(e, ["topic", "partition", "_n"]).select(
-        "topic", "partition", "gap_start", "gap_end",
-        (F.col("gap_end") - F.col("gap_start") + 1).alias("missing"),
+    written = bronze.groupBy("_topic", "_partition").agg(F.max("_offset").alias("bronze_offset"))
+    same_log = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("partition").eqNullSafe(F.col("_partition"))
+    pending = F.col("bronze_offset").isNull() | (F.col("offset") > F.col("bronze_offset"))
+    seen = (records.select(*POSITION, "timestamp").join(written, same_log, "left")
+            .groupBy("topic", "partition").agg(
+                F.max("offset").alias("last_offset"),
+                F.countDistinct(F.when(pending, F.col("offset"))).alias("pending_records"),
+                F.min(F.when(pending, F.col("timestamp"))).alias("pending_since")))
+    return seen.join(written, same_log, "full_outer").select(
+        F.coalesce("topic", "_topic").alias("topic"), F.coalesce("partition", "_partition").alias("partition"),
+        "last_offset", "bronze_offset", F.coalesce("pending_records", F.lit(0)).alias("pending_records"), "pending_since",
     )
 
 
+def bronze_log_audit(records: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Change records that the bronze log skipped or wrote more often than they were delivered.
+
+    Compares the number of rows per log position up to the last offset written in each topic
+    partition; later records are still to come. Without faults the result is empty.
+    """
+    delivered = records.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("delivered"))
+    counts = bronze.groupBy("_topic", "_partition", "_offset").agg(F.count(F.lit(1)).alias("written"))
+    reach = bronze.groupBy("_topic", "_partition").agg(F.max("_offset").alias("_reach"))
+    same_log = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("partition").eqNullSafe(F.col("_partition"))
+    due = delivered.join(reach, same_log & (F.col("offset") <= F.col("_reach"))).select(*POSITION, "delivered")
+    return (due.join(counts, same_log & (F.col("offset") == F.col("_offset")), "left")
+            .withColumn("written", F.coalesce("written", F.lit(0)))
+            .filter("delivered != written").select(*POSITION, "delivered", "written"))
+
+
 def _lag_ms():
     return F.unix_millis(F.col("timestamp")) - F.col("source_ts_ms")
 
@@ -184,6 +219,14 @@ def change_log_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return change_log_profile(_records(spark, folder))
 
 
+def bronze_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_backlog(_records(spark, folder), spark.read.parquet(f"{folder}/bronze_log.parquet"))
+
+
+def bronze_log_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_log_audit(_records(spark, folder), spark.read.parquet(f"{folder}/bronze_log.parquet"))
+
+
 def offset_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return offset_gaps(_records(spark, folder))
 
@@ -288,3 +331,23 @@ CORRUPT_CHANGE_RECORDS_SQL = f"""WITH {_META}
 SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp,
        decode(key) AS key, coalesce(try(decode(value)), '') AS raw_value
 FROM meta WHERE kind = 'corrupt'"""
+
+BRONZE_BACKLOG_SQL = """
+WITH b AS (SELECT _topic AS topic, _partition AS partition, max(_offset) AS bronze_offset FROM bronze_log GROUP BY ALL),
+r AS (SELECT topic, partition, max("offset") AS last_offset FROM change_records GROUP BY ALL),
+p AS (SELECT c.topic, c.partition, count(DISTINCT c."offset") AS n, min(c.timestamp) AS since
+      FROM change_records c LEFT JOIN b ON c.topic = b.topic AND c.partition = b.partition
+      WHERE b.bronze_offset IS NULL OR c."offset" > b.bronze_offset GROUP BY ALL)
+SELECT topic, partition, last_offset, bronze_offset, coalesce(n, 0) AS pending_records, since AS pending_since
+FROM r FULL JOIN b USING (topic, partition) LEFT JOIN p USING (topic, partition)
+"""
+
+BRONZE_LOG_AUDIT_SQL = """
+WITH c AS (SELECT topic, partition, "offset", count(*) AS delivered FROM change_records GROUP BY ALL),
+b AS (SELECT _topic, _partition, _offset, count(*) AS written FROM bronze_log GROUP BY ALL),
+r AS (SELECT _topic AS topic, _partition AS partition, max(_offset) AS reach FROM bronze_log GROUP BY ALL)
+SELECT topic, partition, "offset", delivered, coalesce(written, 0) AS written
+FROM c JOIN r USING (topic, partition)
+LEFT JOIN b ON topic = _topic AND partition = _partition AND "offset" = _offset
+WHERE "offset" <= reach AND delivered != coalesce(written, 0)
+"""

@@ -57,3 +57,28 @@ def test_late_changes_independent_of_block_size(spark, odd_dir):
     assert base
     for block in (1, 3, 1000):
         assert sorted(map(tuple, changelog.late_changes(records, block=block).collect())) == base
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
+def test_bronze_log_checks_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same(changelog.bronze_backlog_job(spark, folder), changelog.BRONZE_BACKLOG_SQL, folder)
+    assert_same(changelog.bronze_log_audit_job(spark, folder), changelog.BRONZE_LOG_AUDIT_SQL, folder)
+
+
+def test_bronze_log_checks_on_missing_and_repeated_rows(spark):
+    records = spark.createDataFrame(
+        [("a", 0, o, o) for o in (1, 2, 2, 3, 5, 6, 6)] + [("b", 0, 9, 9)],
+        "topic string, partition int, offset long, s long").selectExpr("topic", "partition", "offset", "timestamp_seconds(s) AS timestamp")
+    bronze = spark.createDataFrame([("a", 0, o) for o in (1, 1, 2, 2, 4, 5)] + [("c", 1, 7)],
+                                   "_topic string, _partition int, _offset long")
+    backlog = {r.topic: tuple(r)[1:5] for r in changelog.bronze_backlog(records, bronze).collect()}
+    assert backlog == {"a": (0, 6, 5, 1), "b": (0, 9, None, 1), "c": (1, None, 7, 0)}
+    assert sorted(map(tuple, changelog.bronze_log_audit(records, bronze).collect())) == [("a", 0, 1, 1, 2), ("a", 0, 3, 1, 0)]
+
+
+def test_offset_gaps_independent_of_block_size(spark):
+    records = spark.createDataFrame([("a", 0, o) for o in (2, 3, 3, 7, 8, 31)] + [("a", 1, 4)],
+                                    "topic string, partition int, offset long")
+    for block in (1, 3, 1000):
+        assert sorted(map(tuple, changelog.offset_gaps(records, block).collect())) == [("a", 0, 4, 6, 3), ("a", 0, 9, 30, 22)]
