@@ -47,6 +47,8 @@ JOBS = {
     "silver_order_products": layers.silver_order_products_job,
     "demand_by_time_after_changes": layers.demand_by_time_after_changes_job,
     "top_products_after_changes": layers.top_products_after_changes_job,
+    "top_aisles_after_changes": layers.top_aisles_after_changes_job,
+    "average_basket_size_after_changes": layers.average_basket_size_after_changes_job,
     "deleted_keys": history.deleted_keys_job,
     "orders_as_of": history.orders_as_of_job,
     "product_history": history.product_history_job,
@@ -54,6 +56,8 @@ JOBS = {
     "order_sequence_gaps": history.order_sequence_gaps_job,
     "change_log_profile": changelog.change_log_profile_job,
     "offset_gaps": changelog.offset_gaps_job,
+    "bronze_backlog": changelog.bronze_backlog_job,
+    "bronze_log_audit": changelog.bronze_log_audit_job,
     "capture_lag_by_hour": changelog.capture_lag_by_hour_job,
     "approx_capture_lag_percentiles": changelog.approx_capture_lag_percentiles_job,
     "approx_distinct_keys_changed": changelog.approx_distinct_keys_changed_job,

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Products with aisle and department names; unknown or null ids give null names.
 
-    Aisles and departments are fixed, small code tables (one row per id), so they are
-    broadcast; the product side keeps its own partitioning.
+    Aisles and departments are usually small, and the planner then broadcasts them.
     """
-    a = F.broadcast(aisles.select("aisle_id", "aisle"))
-    d = F.broadcast(departments.select("department_id", "department"))
+    a = aisles.select("aisle_id", "aisle")
+    d = departments.select("department_id", "department")
     return (
         products.select("product_id", "product_name", "aisle_id", "department_id")
         .join(a, "aisle_id", "left")

@@ -136,10 +136,38 @@ def top_products_after_changes_job(spark: SparkSession, folder: str, lake: Lake
     return lake.read(marts.MART_TABLES["top_products"]).drop("gold_created_at")
 
 
+def top_aisles_after_changes_job(spark: SparkSession, folder: str, lake: Lake | None = None,
+                                 include_deleted: bool = False) -> DataFrame:
+    """The ranking of aisle and department pairs from the state after the whole change log.
+
+    Line items of deleted products or orders stay and count with nulls.
+    """
+    lake = lake or Lake.scratch(spark, "aisles")
+    s = current_tables(spark, folder, lake, ALL_SPECS, include_deleted)
+    mart = marts.top_aisles(s[PRODUCTS.name], s[ORDERS.name], s[DEPARTMENTS.name], s[AISLES.name],
+                            s[ORDER_PRODUCTS.name])
+    lake.replace(mart, marts.MART_TABLES["top_aisles"])
+    return lake.read(marts.MART_TABLES["top_aisles"]).drop("gold_created_at")
+
+
+def average_basket_size_after_changes_job(spark: SparkSession, folder: str, lake: Lake | None = None,
+                                          include_deleted: bool = False) -> DataFrame:
+    """Basket size per weekday and hour from the orders and line items after the whole change log.
+
+    Line items of deleted orders fall in the group without a weekday and hour.
+    """
+    lake = lake or Lake.scratch(spark, "baskets")
+    s = current_tables(spark, folder, lake, (ORDERS, ORDER_PRODUCTS), include_deleted)
+    mart = marts.average_basket_size(None, s[ORDERS.name], s[ORDER_PRODUCTS.name])
+    lake.replace(mart, marts.MART_TABLES["average_basket_size"])
+    return lake.read(marts.MART_TABLES["average_basket_size"]).drop("gold_created_at")
+
+
 def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataFrame:
     """Rebuild all five marts from one set of inputs and report what was written.
 
-    The inputs are read once and cached, so every mart sees the same rows. Each mart goes
+    The files behind a table's version never change, so all marts see the same rows and each
+    scans only the columns it needs. Each mart goes
     to a new directory and its table is repointed only after the write succeeded, so a
     failing mart keeps its previous table; after all marts ran, a failure is raised with
     the report of the ones that did succeed attached.
@@ -147,8 +175,7 @@ def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataF
     written_at = F.current_timestamp()
     report = []
     failures = {}
-    state = SourceTables(*(df.persist() for df in (tables.aisles, tables.departments, tables.products,
-                                                   tables.orders, tables.items)))
+
     def build(name: str, df: DataFrame):
         try:
             path = lake.replace(df, marts.MART_TABLES[name])
@@ -156,14 +183,12 @@ def gold_refresh(spark: SparkSession, tables: SourceTables, lake: Lake) -> DataF
         except Exception as err:  # the mart's old table stays registered
             return name, None, err
 
-    built = run_together([lambda n=n, d=d: build(n, d) for n, d in marts.all_marts(state, written_at).items()])
+    built = run_together([lambda n=n, d=d: build(n, d) for n, d in marts.all_marts(tables, written_at).items()])
     for name, rows, err in built:
         if err is None:
             report.append((name, rows))
         else:
             failures[name] = err
-    for df in (state.aisles, state.departments, state.products, state.orders, state.items):
-        df.unpersist()
     out = spark.createDataFrame(report, "mart string, rows bigint").withColumn("written_at", written_at)
     if failures:
         raise GoldRefreshError(failures, out)
@@ -258,3 +283,9 @@ GOLD_REFRESH_AFTER_CHANGES_SQL = "WITH " + ",".join(
 aisles AS (SELECT * FROM a_live), departments AS (SELECT * FROM d_live), products AS (SELECT * FROM p_live),
 shop_orders AS (SELECT * FROM o_live), order_products AS (SELECT * FROM i_live)
 """ + GOLD_REFRESH_SQL
+
+# The state after the change log takes the place of the source tables.
+_AFTER_CHANGES = GOLD_REFRESH_AFTER_CHANGES_SQL[:-len(GOLD_REFRESH_SQL)]
+TOP_AISLES_AFTER_CHANGES_SQL = f"{_AFTER_CHANGES} SELECT * EXCLUDE (gold_created_at) FROM ({marts.TOP_AISLES_SQL})"
+AVERAGE_BASKET_SIZE_AFTER_CHANGES_SQL = (
+    f"{_AFTER_CHANGES} SELECT * EXCLUDE (gold_created_at) FROM ({marts.AVERAGE_BASKET_SIZE_SQL})")

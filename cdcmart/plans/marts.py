@@ -74,8 +74,8 @@ def top_aisles(products: DataFrame, orders: DataFrame, departments: DataFrame,
         F.countDistinct("product_id").alias("distinct_products"),
     )
     ranked = global_dense_rank(groups, ["total_items_sold", "distinct_orders", "unique_customers"], "aisle_rank")
-    named = (ranked.join(F.broadcast(aisles.select("aisle_id", "aisle")), "aisle_id", "left")
-             .join(F.broadcast(departments.select("department_id", "department")), "department_id", "left"))
+    named = (ranked.join(aisles.select("aisle_id", "aisle"), "aisle_id", "left")
+             .join(departments.select("department_id", "department"), "department_id", "left"))
     return named.select(
         "aisle_id", "aisle", "department_id", "department", "total_items_sold", "distinct_orders",
         "unique_customers", "distinct_products", "aisle_rank", _created(created_at),
@@ -105,7 +105,7 @@ def reorder_rate_by_department(products: DataFrame, orders: DataFrame, departmen
         groups.withColumn("reorder_rate_pct", half_up_pct(F.col("total_reorders"), F.col("_flags"))),
         ["total_items", "distinct_orders", "total_reorders"], "department_rank",
     )
-    named = ranked.join(F.broadcast(departments.select("department_id", "department")), "department_id", "left")
+    named = ranked.join(departments.select("department_id", "department"), "department_id", "left")
     return named.select(
         "department_id", "department", "total_items", "total_reorders", "reorder_rate_pct",
         "distinct_products", "distinct_orders", "unique_customers", "department_rank",
@@ -256,7 +256,13 @@ def average_basket_size_job(spark: SparkSession, source_dir: str, lake: Lake | N
 
 
 def top_products_query_job(spark: SparkSession, source_dir: str, limit: int = 10,
-                           department: str | None = None) -> DataFrame:
+                           department: str | None = None, lake: Lake | None = None) -> DataFrame:
+    """The best-ranked products, from the ranking that ``lake`` has published.
+
+    Without a published ranking it is computed from the extracts.
+    """
+    if lake is not None and lake.exists(MART_TABLES["top_products"]):
+        return top_products_query(lake.read(MART_TABLES["top_products"]), limit, department)
     t = SourceTables.from_folder(spark, source_dir)
     ranking = top_products(t.products, t.orders, t.departments, t.aisles, t.items)
     return top_products_query(ranking, limit, department)

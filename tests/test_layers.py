@@ -88,6 +88,9 @@ def test_refresh_after_changes_excludes_deleted(spark, odd_dir):
 def test_ranking_after_changes_matches_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_same(layers.top_products_after_changes_job(spark, folder), layers.TOP_PRODUCTS_AFTER_CHANGES_SQL, folder)
+    assert_same(layers.top_aisles_after_changes_job(spark, folder), layers.TOP_AISLES_AFTER_CHANGES_SQL, folder)
+    assert_same(layers.average_basket_size_after_changes_job(spark, folder), layers.AVERAGE_BASKET_SIZE_AFTER_CHANGES_SQL,
+                folder)
 
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd_dir"])
