@@ -143,10 +143,15 @@ def approx_heavy_hitter_products(items: DataFrame, share: float = 0.01) -> DataF
     return per_product.filter(F.col("items") >= F.lit(share) * n)
 
 
-def approx_unique_users_per_product(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per product (HyperLogLog++, relative error ``rsd``)."""
+def approx_unique_users_per_product(orders: DataFrame, items: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct buyers per product, from a HyperLogLog sketch of 2^``precision`` counters.
+
+    The relative error is about 0.8 % at 14. A sketch grows with its buyers, so rarely
+    bought products cost a few bytes each.
+    """
     facts = items.select("order_id", "product_id").join(orders.select("order_id", "user_id"), "order_id", "left")
-    return facts.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_users"))
+    return facts.groupBy("product_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("unique_users"))
 
 
 def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e-9,

@@ -13,7 +13,7 @@ from cdcmart.functions.columns import epoch_ms_to_second, epoch_ms_to_timestamp,
 from cdcmart.operators.changes import bronze_rows, decode_records, parsed_changes, records_for_topic, row_image
 from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
-from cdcmart.operators.ranking import global_dense_rank, top_k
+from cdcmart.operators.ranking import dense_rank_by_measures, top_k
 from cdcmart.operators.state import (
     changes_from_bronze,
     changes_from_parsed,
@@ -304,7 +304,7 @@ def global_dense_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     per = t.items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("purchases"), F.countDistinct("order_id").alias("orders"),
         F.sum("reordered").alias("reorders"))
-    return global_dense_rank(per, ["purchases", "orders", "reorders"], "rank")
+    return dense_rank_by_measures(per, ["purchases", "orders", "reorders"], "rank")
 
 
 def top_k_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cdcmart.functions.columns import half_up_pct
 from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
-from cdcmart.operators.ranking import dense_rank_by_value, global_dense_rank, top_k
+from cdcmart.operators.ranking import dense_rank_by_measures, dense_rank_by_value, global_dense_rank, top_k
 from cdcmart.plans.inputs import silver_tables
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables
@@ -48,7 +48,7 @@ def top_products(products: DataFrame, orders: DataFrame, departments: DataFrame,
         F.sum("reordered").cast("long").alias("total_reorders"),
         F.count("reordered").alias("_flags"),
     )
-    ranked = global_dense_rank(
+    ranked = dense_rank_by_measures(
         per_product.withColumn("reordered_rate_pct", half_up_pct(F.col("total_reorders"), F.col("_flags"))),
         ["total_purchases", "distinct_orders", "total_reorders"], "product_rank",
     )
@@ -184,13 +184,17 @@ def top_products_query(ranking: DataFrame, limit: int = 10, department: str | No
 
 
 def reorder_rate_by_aisle(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Reorder rate and volume per aisle of the product (null for unknown products)."""
-    facts = items_with_products(items.select("product_id", "reordered"), products, ["aisle_id"])
-    out = facts.groupBy("aisle_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.sum("reordered").cast("long").alias("total_reorders"),
-        F.count("reordered").alias("_flags"),
-        F.countDistinct("product_id").alias("distinct_products"),
+    """Reorder rate and volume per aisle of the product (null for unknown products).
+
+    Line items are summed per product before the join, so hot products are not shuffled.
+    """
+    per_product = items.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("reordered").alias("_reorders"), F.count("reordered").alias("_flags"))
+    out = items_with_products(per_product, products, ["aisle_id"]).groupBy("aisle_id").agg(
+        F.sum("_items").alias("total_items"),
+        F.sum("_reorders").cast("long").alias("total_reorders"),
+        F.sum("_flags").alias("_flags"),
+        F.count("product_id").alias("distinct_products"),
     )
     return out.select(
         "aisle_id", "total_items", "total_reorders",
