@@ -112,7 +112,7 @@ def table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of silver.orders_clean, read after the stream repointed it."""
     lake = Lake.scratch(spark, "scan")
     run_to_end(start_bronze(spark, _log(folder), ORDERS, lake))
-    run_to_end(start_silver(spark, ORDERS, lake))
+    run_to_end(start_silver(spark, ORDERS, lake, buckets=None))
     return silver_view(lake.read(ORDERS.silver_table), ORDERS)
 
 

@@ -109,7 +109,7 @@ def current_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS
         run_to_end(q)
     run_together([lambda spec=spec: seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
                   for spec in specs if not lake.exists(spec.silver_table)])
-    silver = [start_silver(spark, spec, lake) for spec in specs]
+    silver = [start_silver(spark, spec, lake, buckets=None) for spec in specs]
     for q in silver:
         run_to_end(q)
     return {spec.name: live(lake.read(spec.silver_table), spec, include_deleted) for spec in specs}

@@ -8,6 +8,8 @@ readers see either the old or the new rows, and a failed write leaves the old ro
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,17 @@ def _quote(path: str) -> str:
 class Lake:
     """Paths, namespaces and table registration under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: float = 6 * 3600):
+        """``keep_seconds`` is how long a replaced version stays for readers that still use it.
+
+        Versions are removed by the object that wrote them; those left by an earlier run stay.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_seconds = keep_seconds
+        self._written: dict[str, dict[str, str]] = {}
+        self._replaced: list[tuple[float, str]] = []
+        self._lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "run") -> Lake:
@@ -90,6 +100,20 @@ class Lake:
         return [(st.getPath().getName(), st.getPath().toString(), st.getModificationTime(), st.isDirectory())
                 for st in fs.listStatus(hadoop_path)]
 
+    def _replace_versions(self, table: str, parts: dict[str, str], whole: bool) -> None:
+        """Note folders just written for ``table`` by partition ('' for all) and remove older
+        ones of this object that were replaced ``keep_seconds`` ago."""
+        now = time.monotonic()
+        with self._lock:
+            own = self._written.setdefault(table, {})
+            self._replaced += [(now, own.pop(p)) for p in (list(own) if whole else parts) if p in own]
+            own.update(parts)
+            due = [path for at, path in self._replaced if now - at >= self.keep_seconds]
+            self._replaced = [(at, path) for at, path in self._replaced if now - at < self.keep_seconds]
+        for path in due:
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
     def reattach(self, table: str) -> bool:
         """Register ``table`` from the newest complete version directory in this lake.
 
@@ -180,18 +204,25 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.register(table, path, df.schema)
+        self._replace_versions(table, {"": path}, whole=True)
         return path
 
     def create_partitioned(self, df: DataFrame, table: str, column: str) -> str:
         """Write ``df`` partitioned by ``column`` to a new directory and register it as
-        ``table`` with one catalog partition per value."""
+        ``table`` with one catalog partition per value.
+
+        A table that exists keeps its old rows until the new ones are written.
+        """
         path = f"{self.table_dir(table)}/v-{uuid.uuid4().hex}"
         self.ensure_namespaces()
         self.claim(table)
+        writer = df.write.mode("errorifexists").format("parquet").partitionBy(column)
         if self.exists(table):
-            self.spark.sql(f"DROP TABLE {table}")
-        (df.write.mode("errorifexists").format("parquet").partitionBy(column)
-         .option("path", path).saveAsTable(table))
+            writer.save(path)
+            self.reattach(table)
+        else:
+            writer.option("path", path).saveAsTable(table)
+        self._replace_versions(table, {name: part for name, part, _, is_dir in self._list(path) if is_dir}, whole=True)
         return path
 
     def replace_partitions(self, df: DataFrame, table: str, column: str, values: list[int]) -> str:
@@ -211,6 +242,7 @@ class Lake:
             else:
                 self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({column}={v}) LOCATION '{loc}'")
         self.spark.catalog.refreshTable(table)
+        self._replace_versions(table, {f"{column}={v}": f"{path}/{column}={v}" for v in values}, whole=False)
         return path
 
     def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:

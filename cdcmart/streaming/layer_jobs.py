@@ -43,6 +43,8 @@ def _suffix(lake: Lake) -> str:
 
 
 BUCKET = "_bucket"
+#: Buckets of a silver table that a stream creates.
+STREAM_BUCKETS = 64
 
 
 def bucket_of(spec: TableSpec, buckets: int) -> Column:
@@ -59,7 +61,8 @@ def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame, buckets: int
     Without ``buckets`` the whole table is rewritten per batch. With ``buckets`` the table is
     partitioned by a hash of the key; a batch reads (by partition pruning) and rewrites only
     the buckets its keys fall in, and repoints just those partitions, so the cost of a batch
-    follows the buckets it touches rather than the table size.
+    follows the buckets it touches rather than the table size. A table without buckets gets
+    them with the first such batch; their number must then stay the same.
     """
     table = spec.silver_table
     if buckets:
@@ -78,8 +81,13 @@ def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame, buckets: int
         if not lake.exists(table):
             lake.create_partitioned(latest_per_key(changes, spec.keys), table, BUCKET)
             return True
+        current = lake.read(table)
+        if BUCKET not in current.columns:
+            current = current.withColumn(BUCKET, bucket_of(spec, buckets))
+            lake.create_partitioned(upsert(current, changes, spec.keys), table, BUCKET)
+            return True
         touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-        current = lake.read(table).filter(F.col(BUCKET).isin(touched))
+        current = current.filter(F.col(BUCKET).isin(touched))
         lake.replace_partitions(upsert(current, changes, spec.keys), table, BUCKET, touched)
         return True
     finally:
@@ -107,9 +115,12 @@ def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: Data
 
 def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str = "version",
                  trigger: str | None = "availableNow",
-                 max_files_per_trigger: int | None = None, buckets: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, buckets: int | None = STREAM_BUCKETS) -> StreamingQuery:
     """Start the silver upsert of one table from its bronze log; returns the running query.
 
+    A micro-batch rewrites only the ``buckets`` that its keys fall in. With None it rewrites
+    the whole table, which suits a single run over a backlog.
+
     Older or replayed changes never overwrite newer ones (``guard="version"`` compares
     (ts_ms, lsn, offset); ``guard="seconds"`` compares whole seconds only).
     """

@@ -50,3 +50,31 @@ def test_blank_and_trailing_values_are_not_objects(spark):
 def test_an_empty_value_filters_nothing(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
     assert [keep_equal(rows, "c", v).count() for v in ("a", "", None)] == [1, 3, 3]
+
+
+def _versions(lake):
+    return [path for name, path, _, _ in lake._list(lake.table_dir(AISLES.silver_table)) if lake._list(path + "/_bucket=0") or
+            any(n.startswith("part-") for n, *_ in lake._list(path))]
+
+
+def test_replaced_versions_are_removed_after_their_grace_period(spark):
+    root = Lake.scratch(spark, f"keep-{uuid.uuid4().hex[:6]}").root
+    for keep, expected in ((3600, 4), (0, 1)):
+        lake = Lake(spark, f"{root}-{keep}", keep_seconds=keep)
+        for key in range(4):
+            apply_changes(lake, AISLES, _aisles(spark, key))
+        assert len(_versions(lake)) == expected
+        assert lake.read(AISLES.silver_table).count() == 4
+    lake = Lake(spark, f"{root}-buckets", keep_seconds=0)
+    for _ in range(3):
+        apply_changes(lake, AISLES, _aisles(spark, *range(10)), buckets=1)
+    assert len(_versions(lake)) == 1 and lake.read(AISLES.silver_table).count() == 10
+
+
+def test_a_whole_table_gets_buckets_with_the_first_bucketed_batch(spark):
+    lake = Lake.scratch(spark, f"move-{uuid.uuid4().hex[:6]}")
+    apply_changes(lake, AISLES, _aisles(spark, *range(20)))
+    apply_changes(lake, AISLES, _aisles(spark, 20), buckets=4)
+    apply_changes(lake, AISLES, _aisles(spark, 21), buckets=4)
+    rows = lake.read(AISLES.silver_table)
+    assert "_bucket" in rows.columns and {r.aisle_id for r in rows.collect()} == set(range(22))
