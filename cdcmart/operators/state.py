@@ -117,10 +117,3 @@ def current_state(changes: DataFrame, spec: TableSpec, include_deleted: bool = F
     if not include_deleted:
         state = state.filter(~F.col("is_deleted"))
     return state
-
-
-def live_rows(state: DataFrame, spec: TableSpec, include_deleted: bool = False) -> DataFrame:
-    """Entity columns of a state table, without soft-deleted rows unless asked for."""
-    if not include_deleted:
-        state = state.filter(~F.col("is_deleted"))
-    return state.select(spec.columns)

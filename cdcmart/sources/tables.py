@@ -57,12 +57,3 @@ class SourceTables:
             orders=load(ORDERS),
             items=distinct_rows(load(ORDER_PRODUCTS), ORDER_PRODUCTS.keys),
         )
-
-    def by_spec(self, spec: TableSpec) -> DataFrame:
-        return {
-            AISLES.name: self.aisles,
-            DEPARTMENTS.name: self.departments,
-            PRODUCTS.name: self.products,
-            ORDERS.name: self.orders,
-            ORDER_PRODUCTS.name: self.items,
-        }[spec.name]

@@ -90,15 +90,6 @@ ORDER_PRODUCTS = TableSpec(
 )
 
 ALL_SPECS: tuple[TableSpec, ...] = (AISLES, DEPARTMENTS, PRODUCTS, ORDERS, ORDER_PRODUCTS)
-SPECS_BY_NAME = {s.name: s for s in ALL_SPECS}
-
-
-def spec_for(name: str) -> TableSpec:
-    """Spec by entity name or by snapshot file name (``shop_orders`` -> orders)."""
-    for s in ALL_SPECS:
-        if name in (s.name, s.snapshot):
-            return s
-    raise KeyError(f"unknown table {name!r}")
 
 
 # Fields of the connector's source block, in envelope order.
