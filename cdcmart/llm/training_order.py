@@ -104,7 +104,7 @@ def write_in_order(sequences: DataFrame, parts: int, folder: str, shards: int, k
 
     ordered = (sequences.withColumn("place", place("number"))
                .withColumn("shard", F.expr(f"cast(place div {-(-size // shards)} as int)"))
-               .repartition(shards, "shard").sortWithinPartitions("shard", "place"))
+               .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place"))
     schema = pa.schema([("shard", pa.int32()), ("record", pa.int64()), ("pieces", PIECES)])
 
     def write(batches):
@@ -150,8 +150,13 @@ def read_shard(path: str, record: int = 0, length: int = SEQUENCE) -> np.ndarray
 
 
 def training_order(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, out: str | None = None,
-                   shards: int = 64) -> DataFrame:
-    """Write all documents as shuffled token shards; returns where every piece of each lies."""
+                   shards: int | None = None) -> DataFrame:
+    """Write all documents as shuffled token shards; returns where every piece of each lies.
+
+    By default there are as many shards as input partitions, so their size does not grow
+    with the corpus.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     sequences = token_sequences(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return write_in_order(sequences, docs.rdd.getNumPartitions(), out or scratch_path(spark, "training-order"), shards)
+    parts = docs.rdd.getNumPartitions()
+    return write_in_order(sequences, parts, out or scratch_path(spark, "training-order"), shards or max(1, parts))
