@@ -68,7 +68,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("trimmed", F.btrim("body", F.lit(WHITE)))
             .withColumn("words", F.when(F.col("trimmed") == "", F.array().cast("array<string>"))
                         .otherwise(F.split("trimmed", "[ \\t-\\r]+")))
-            .withColumn("lines", F.expr("transform(filter(split(body, '\\n'), x -> btrim(x, ' \\t\\u000b\\f\\r') != ''), x -> xxhash64(x))"))
+            .withColumn("lines", F.expr("transform(filter(split(body, '\\n'), x -> btrim(x, ' \\t\\u000b\\u000c\\r') != ''), x -> xxhash64(x))"))
             .withColumn("solid", solid).withColumn("n_words", F.size("words"))
             .withColumn("low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
             .withColumn("sorted", F.sort_array(F.expr(windows).cast("array<bigint>")))

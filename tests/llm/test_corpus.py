@@ -26,11 +26,11 @@ def word(rng: random.Random) -> str:
 
 @pytest.fixture(scope="module")
 def odd(spark):
-    """Made-up documents: null, empty, blank, one word, very long, repeated and clashing columns."""
+    """Made-up documents: null, empty, blank, one word, very long, repeated, page breaks and clashing columns."""
     rng = random.Random(3)
     long = " ".join(word(rng) for _ in range(20_000))
     texts = [None, "", " \n\t", "one", "the same words here again", "the same words here again", long, long + " end", "é😀 中文",
-             "x" * 3000, "a\nb\na\nb", "a  b   c \n d"]
+             "x" * 3000, "a\nb\na\nb", "f\nf", "\x0c\n\x0c\na", "a  b   c \n d"]
     rows = [(i, t, "en", ["hot", None, "", "b"][i % 4], "s", "n", "r") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows + rows[-1:] + [(None, "no id", None, None, None, None, None)], SCHEMA).repartition(3)
 
