@@ -34,11 +34,15 @@ BLOCK = 2048
 U = np.uint64
 
 
-def runs_needed(similarity: float, recall: float, depth: int = DEPTH) -> int:
-    """Runs after which a pair at the threshold has met in a node of full depth."""
-    shared, met = 2 / (1 + similarity), 1.0
+def runs_needed(recall: float, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the threshold has met in a node of full depth.
+
+    Such a pair follows at least one common shingle per node on average: exactly one when one
+    text's shingles contain the other's, more when the two are closer in length.
+    """
+    met = 1.0
     for _ in range(depth):
-        met = 1 - math.exp(-shared * met)
+        met = 1 - math.exp(-met)
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
@@ -247,7 +251,7 @@ def similar_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     text), class_id (the least doc_id of its class), links (other documents it is linked to,
     equal texts included), first (whether it stands for its class: least doc_id, then row).
     """
-    sets = materialise(shingle_sets(docs, text, doc_id, words, similarity, runs_needed(similarity, recall)), "shingle-sets")
+    sets = materialise(shingle_sets(docs, text, doc_id, words, similarity, runs_needed(recall)), "shingle-sets")
     equal = materialise(sets.where("octet_length(tokens) > 0").groupBy("a", "b").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "equal-texts")
     texts = sets.join(broadcast_if_small(equal.select("row", "copies"), 2_000_000), "row")
     found = materialise(links(texts, similarity), "links")

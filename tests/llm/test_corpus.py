@@ -209,6 +209,16 @@ def jaccard(a: str, b: str) -> float:
     return len(x & y) / len(x | y) if x and y else 0.0
 
 
+def test_texts_that_contain_each_other_meet_at_full_depth():
+    rng, runs, pairs = np.random.default_rng(13), similarity_join.runs_needed(similarity_join.RECALL), 10_000
+    met = 0
+    for _ in range(pairs):
+        long = rng.integers(0, 2**64, 100, np.uint64)
+        a, b = (set(similarity_join.paths(x, 0.8, runs)[-1][1].tolist()) for x in (long, long[:80]))
+        met += not a.isdisjoint(b)
+    assert met >= (similarity_join.RECALL - 0.003) * pairs
+
+
 def test_similarity_join_matches_brute_force(spark, odd, empty):
     rng = random.Random(11)
     base = [word(rng) for _ in range(300)]
