@@ -19,7 +19,7 @@ from pyspark.sql.functions import arrow_udf
 from cdcmart.llm.common import read_table
 from cdcmart.llm.tokens import text_slices
 
-#: Labelled documents that a model is learned from, at most; chosen by a hash of the text.
+#: Labelled documents of each language that a model is learned from, about, at most; chosen by a hash of the text.
 SAMPLE_ROWS = 20_000
 #: Trigrams share this many cells.
 CELLS = 1 << 16
@@ -93,9 +93,9 @@ class Model:
         order = np.argsort(-counts, kind="stable")
         starts = (np.cumsum(counts) - counts)[order]
         active = np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), "right")
-        back = np.zeros(scores.shape, np.int8)
+        back = np.zeros(scores.shape, np.int16)
         best = np.zeros((len(counts), scores.shape[1]), np.float32)
-        own = np.arange(scores.shape[1], dtype=np.int8)
+        own = np.arange(scores.shape[1], dtype=np.int16)
         for t, n in enumerate(active.tolist()):
             at, now = starts[:n] + t, best[:n]
             top = now.argmax(1)
@@ -103,7 +103,7 @@ class Model:
             back[at] = np.where(now >= change, own, top[:, None])
             now = np.maximum(now, change) + scores[at]
             best[:n] = now - now.max(1)[:, None]
-        out = np.zeros(len(scores), np.int8)
+        out = np.zeros(len(scores), np.int16)
         state = best.argmax(1)
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
@@ -132,10 +132,16 @@ class Model:
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Model of the languages named in ``lang``; rows with a null text or language are left out."""
+    """Model of the languages named in ``lang``; rows with a null text or language are left out.
+
+    A language with at most ``sample_rows`` rows is learned from all of them, however large the
+    table is. Of a more frequent one about that many are drawn, the least hash among them.
+    """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = rows.withColumn("mark", F.pmod(F.xxhash64("text"), F.lit(1 << 20)))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("mark").alias("least"))
+    rows = (rows.join(F.broadcast(sizes), "lang")
+            .where((F.col("mark") * F.col("n") < sample_rows << 20) | (F.col("mark") == F.col("least"))).select("text", "lang"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

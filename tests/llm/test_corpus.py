@@ -185,6 +185,16 @@ def test_language_spans_and_odd_texts(spark, sf01, empty):
     assert language.learn(empty).spans(["text"])[0]["language"] == "und"
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Made-up languages of random letters: many with one document, one frequent, one with copies of a single text.
+    rng = random.Random(17)
+    rare = {f"rare{k}": " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(40)) for k in range(130)}
+    rows = [(t, x) for x, t in rare.items()] + [(word(rng), "common") for _ in range(3000)] + [("same text", "copies")] * 100
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), sample_rows=20)
+    assert model.languages == sorted([*rare, "common", "copies"])
+    assert [s["language"] for s in model.spans(list(rare.values()))] == list(rare)
+
+
 def test_feistel_is_a_permutation():
     for size in (1, 2, 17, 1000):
         assert sorted(training_order.feistel(np.arange(size), size, 5).tolist()) == list(range(size))
