@@ -80,13 +80,15 @@ class Model:
     scores: np.ndarray
     scripts: np.ndarray
 
-    def word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def word_scores(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """First position of each word, words per text, scores, whether a language uses the word's script, and scores by trigrams alone."""
         begin, script, counts, cells = words(texts)
         if not len(begin) or not self.languages:
-            return begin, counts, np.zeros((len(begin), len(self.languages)), np.float32), np.zeros(len(begin), bool)
+            none = np.zeros((len(begin), len(self.languages)), np.float32)
+            return begin, counts, none, np.zeros(len(begin), bool), none
         sums = np.add.reduceat(self.scores[cells], begin, axis=0)
         known = self.scripts[script]
-        return begin, counts, np.where(known, sums, sums.min(1, keepdims=True) - 4 * SWITCH), known.any(1)
+        return begin, counts, np.where(known, sums, sums.min(1, keepdims=True) - 4 * SWITCH), known.any(1), sums
 
     def labels(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Best language of each word. All texts take their n-th word together."""
@@ -113,8 +115,8 @@ class Model:
         return out
 
     def spans(self, texts: list[str]) -> list[dict]:
-        """For each text its main language, that language's share of the words, and the spans."""
-        begin, counts, scores, known = self.word_scores(texts)
+        """For each text its main language, that language's share of the words, the closest language, and the spans."""
+        begin, counts, scores, known, sums = self.word_scores(texts)
         label = np.where(known, self.labels(scores, counts), -1) if known.any() else np.full(len(begin), -1)
         out, word, at = [], 0, 0
         for text, n in zip(texts, counts.tolist()):
@@ -124,7 +126,10 @@ class Model:
             edges = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if n else []
             cuts = [0, *first[edges[1:]].tolist(), len(text)] if n else []
             main = self.languages[top] if n and totals[1:].any() else UNKNOWN
-            out.append({"language": main, "share": float(totals[top + 1] / n) if n and main != UNKNOWN else 0.0,
+            closest = main
+            if main == UNKNOWN and n and self.languages:
+                closest = self.languages[int(sums[word:word + n].sum(0, dtype=np.float64).argmax())]
+            out.append({"language": main, "closest": closest, "share": float(totals[top + 1] / n) if n and main != UNKNOWN else 0.0,
                         "spans": [{"language": self.languages[own[e]] if own[e] >= 0 else UNKNOWN, "start": a, "stop": b}
                                   for e, a, b in zip(edges, cuts, cuts[1:])]})
             word, at = word + n, at + len(text) + 1
@@ -170,16 +175,17 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
 
 
 def identified(text: Column, model: Model) -> Column:
-    """Struct of language, share and spans (language, start, stop) of each whole text.
+    """Struct of language, closest, share and spans (language, start, stop) of each whole text.
 
     The language is 'und' and the share 0 for a text that is null, has no letter, or is
-    written in scripts of none of the model's languages. Of equally frequent languages the
-    first by name wins.
+    written in scripts of none of the model's languages; for the last of these ``closest`` is
+    the language with the best score by letters alone, otherwise it equals the language. Of
+    equally frequent languages the first by name wins.
     """
-    kind = pa.struct([("language", pa.string()), ("share", pa.float64()),
+    kind = pa.struct([("language", pa.string()), ("closest", pa.string()), ("share", pa.float64()),
                       ("spans", pa.list_(pa.struct([("language", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])))])
 
-    @arrow_udf("language string, share double, spans array<struct<language: string, start: int, stop: int>>")
+    @arrow_udf("language string, closest string, share double, spans array<struct<language: string, start: int, stop: int>>")
     def of(texts: pa.Array) -> pa.Array:
         values, out = texts.to_pylist(), []
         for a, b in text_slices(values, 1_000_000):
@@ -199,10 +205,14 @@ def corpus_model(spark: SparkSession, folder: str) -> Model:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Main language of every document and its share of the words."""
+    """Main language of every document and its share of the words.
+
+    A text in a script that no known language uses gets the closest language with score 0;
+    'und' is left for texts without letters.
+    """
     found = identified(F.col("text"), corpus_model(spark, folder))
     rows = read_table(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found"))
-    return rows.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.share").alias("score"))
+    return rows.select("doc_id", "held_out", F.col("found.closest").alias("lang_pred"), F.col("found.share").alias("score"))
 
 
 def recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

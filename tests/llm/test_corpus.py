@@ -185,6 +185,18 @@ def test_language_spans_and_odd_texts(spark, sf01, empty):
     assert language.learn(empty).spans(["text"])[0]["language"] == "und"
 
 
+def test_only_texts_without_letters_have_no_language(spark, tmp_path):
+    # Made-up documents; no labelled one is in Greek or Chinese letters.
+    texts = {100: "καλημέρα κόσμε", 101: "中文", 102: "12 34", 103: "", 104: None}
+    rows = [(i, ["the cat and the dog", "der Hund und die Katze"][i % 2], ["en", "de"][i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows + [(i, t, None) for i, t in texts.items()], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language.document_languages(spark, str(tmp_path)).collect()}
+    assert all(got[i][0] in ("en", "de") and got[i][1] == 0 for i in (100, 101))
+    assert all(got[i] == ("und", 0) for i in (102, 103, 104))
+    assert {r.doc_id for r in language.recognised(spark, docs, str(tmp_path)).collect()} == set(range(40))
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     # Made-up languages of random letters: many with one document, one frequent, one with copies of a single text.
     rng = random.Random(17)
