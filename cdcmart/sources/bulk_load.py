@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
-    "multiLine": "true",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -37,9 +36,12 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A CSV export with a header, columns by position under the table's declared schema.
 
     Doubled quotes escape quotes, a field ending in a backslash stays as it is, an empty
-    unquoted field is null and a quoted empty field is the empty string.
+    unquoted field is null and a quoted empty field is the empty string. Text fields may hold
+    line breaks; the file of a table without text fields is split over tasks.
     """
-    df = spark.read.schema(spec.schema).options(**CSV_OPTIONS).option("emptyValue", _QUOTED_EMPTY).csv(path)
+    has_text = any(f.dataType.typeName() == "string" for f in spec.schema.fields)
+    df = (spark.read.schema(spec.schema).options(**CSV_OPTIONS).option("multiLine", has_text)
+          .option("emptyValue", _QUOTED_EMPTY).csv(path))
     return df.select([
         (F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name))
          if f.dataType.typeName() == "string" else F.col(f.name)).alias(f.name)

@@ -34,6 +34,20 @@ def test_decimal_text_parses(spark, tmp_path):
     assert rows[1] is None and int(rows[2]) == 7 and int(rows[3000000000]) == 15
 
 
+def test_file_without_text_is_split_over_tasks(spark, tmp_path):
+    items = [(order, product, product, order % 2) for order in range(1, 501) for product in range(1, 5)]
+    csv = _write(tmp_path / "items.csv", "order_id,product_id,add_to_cart_order,reordered\n"
+                 + "".join(",".join(map(str, row)) + "\n" for row in items))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv(spark, csv, ORDER_PRODUCTS)
+        assert df.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, df.collect())) == items
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_failed_loads_keep_previous_rows(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     good = _write(tmp_path / "aisles_1.csv", "aisle_id,aisle\n1,fresh fruit\n2,yogurt\n")
