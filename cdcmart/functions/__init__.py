@@ -4,9 +4,9 @@ from cdcmart.functions.columns import (
     epoch_ms_to_second,
     epoch_ms_to_timestamp,
     half_up_pct,
-    is_json_object,
     null_safe_equal_columns,
     parse_envelope,
+    parse_object,
     utc_day_of_ms,
     utc_hour,
     utc_window_start,
@@ -18,10 +18,10 @@ __all__ = [
     "epoch_ms_to_second",
     "epoch_ms_to_timestamp",
     "half_up_pct",
-    "is_json_object",
     "normalize_name",
     "null_safe_equal_columns",
     "parse_envelope",
+    "parse_object",
     "utc_day_of_ms",
     "utc_hour",
     "utc_window_start",

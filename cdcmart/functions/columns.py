@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdcmart.specs import CORRUPT_FIELD, envelope_schema
+from cdcmart.specs import envelope_schema
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -15,29 +15,24 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def parse_envelope(value_text: Column, row: T.StructType) -> Column:
-    """JSON envelope text to a struct, permissively.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as a struct when it is one complete JSON object, else null.
 
-    Undeclared fields are ignored, a field of the wrong type is null on its own, and
-    text that does not parse leaves every field null.
+    Undeclared fields are ignored and a field of the wrong type is null on its own. The text is
+    parsed once, as the only element of an array, so a second object or anything else behind the
+    first breaks the array. Text that closes the array itself shows when another element
+    follows it; only texts with a bracket behind an object can do so.
     """
-    return F.from_json(
-        value_text,
-        envelope_schema(row),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
-
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), strict)
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(F.lit(2))
+    whole = ~text.rlike(r"\}\s*\]") | followed
+    return F.transform(F.array(elements), lambda parsed: F.when((F.size(parsed) == 1) & whole, parsed[0]))[0]
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is a complete JSON object.
 
-    The parser's corrupt-record field is set for both malformed text and for objects with
-    a mistyped field, so only those rare rows pay for a second, key-only scan. Blank text
-    parses to null, and text after the object shows at its end.
-    """
-    suspicious = parsed[CORRUPT_FIELD].isNotNull()
-    closed = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
-    return text.isNotNull() & parsed.isNotNull() & closed & (~suspicious | F.json_object_keys(text).isNotNull())
+def parse_envelope(value_text: Column, row: T.StructType) -> Column:
+    """Envelope text of a change to one table's rows as a struct, see ``parse_object``."""
+    return parse_object(value_text, envelope_schema(row))
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdcmart.functions.columns import is_json_object, parse_envelope, utf8_text
+from cdcmart.functions.columns import parse_envelope, parse_object, utf8_text
 from cdcmart.specs import (
-    CORRUPT_FIELD,
     DEFAULT_TOPIC_PREFIX,
     SNAPSHOT_MS,
     SOURCE_SCHEMA,
@@ -40,7 +39,7 @@ def decode_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Key and value as text plus the parsed envelope and a corrupt flag.
 
     Output columns: key_text, value_text, topic, partition, offset, timestamp, env, corrupt.
-    ``corrupt`` is true when a value is present but is not a JSON object.
+    ``corrupt`` is true when a value is present but is not a JSON object; ``env`` is then null.
     """
     value_text = F.col("value").cast("string")
     decoded = records.select(
@@ -49,10 +48,7 @@ def decode_records(records: DataFrame, spec: TableSpec) -> DataFrame:
         "topic", "partition", "offset", "timestamp",
         parse_once(parse_envelope(value_text, spec.schema)).alias("env"),
     )
-    return decoded.withColumn(
-        "corrupt",
-        F.col("value_text").isNotNull() & ~is_json_object(F.col("value_text"), F.col("env")),
-    )
+    return decoded.withColumn("corrupt", F.col("value_text").isNotNull() & F.col("env").isNull())
 
 
 def row_image(spec: TableSpec, image: str = "whole") -> list[Column]:
@@ -62,15 +58,11 @@ def row_image(spec: TableSpec, image: str = "whole") -> list[Column]:
     that sets a column to null keeps the null. image="column": per column, the after value
     else the before value (restores old values on null updates).
     """
-    good = ~F.col("corrupt")
     if image == "whole":
-        chosen = F.when(good, F.coalesce(F.col("env.after"), F.col("env.before")))
+        chosen = F.coalesce(F.col("env.after"), F.col("env.before"))
         return [chosen[c].alias(c) for c in spec.columns]
     if image == "column":
-        return [
-            F.when(good, F.coalesce(F.col(f"env.after.{c}"), F.col(f"env.before.{c}"))).alias(c)
-            for c in spec.columns
-        ]
+        return [F.coalesce(F.col(f"env.after.{c}"), F.col(f"env.before.{c}")).alias(c) for c in spec.columns]
     raise ValueError(f"image must be 'whole' or 'column', not {image!r}")
 
 
@@ -82,19 +74,14 @@ def bronze_rows(records: DataFrame, spec: TableSpec, image: str = "whole",
     ``_corrupt_record``.
     """
     decoded = decode_records(records, spec)
-    good = ~F.col("corrupt")
-
-    def env_field(path: str) -> Column:
-        return F.when(good, F.col(f"env.{path}"))
-
     cols = row_image(spec, image) + [
-        F.when(good, F.to_json(F.col("env.before"))).alias("before_json"),
-        F.when(good, F.to_json(F.col("env.after"))).alias("after_json"),
-        *[env_field(f"source.{f.name}").alias(f"_source_{f.name}") for f in SOURCE_SCHEMA.fields],
-        env_field("op").alias("_op"),
-        env_field("ts_ms").alias("_connector_ts_ms"),
-        env_field("ts_us").alias("_connector_ts_us"),
-        env_field("ts_ns").alias("_connector_ts_ns"),
+        F.to_json(F.col("env.before")).alias("before_json"),
+        F.to_json(F.col("env.after")).alias("after_json"),
+        *[F.col(f"env.source.{f.name}").alias(f"_source_{f.name}") for f in SOURCE_SCHEMA.fields],
+        F.col("env.op").alias("_op"),
+        F.col("env.ts_ms").alias("_connector_ts_ms"),
+        F.col("env.ts_us").alias("_connector_ts_us"),
+        F.col("env.ts_ns").alias("_connector_ts_ns"),
         F.col("timestamp").alias("_kafka_timestamp"),
         F.col("topic").alias("_topic"),
         F.col("partition").alias("_partition"),
@@ -113,7 +100,7 @@ def parsed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     topic, partition, offset, timestamp, key_text. Tombstones and corrupt values are
     dropped; rows whose image lacks a key part are kept (callers filter as they need).
     """
-    decoded = decode_records(records, spec).filter(F.col("value_text").isNotNull() & ~F.col("corrupt"))
+    decoded = decode_records(records, spec).filter(F.col("env").isNotNull())
     return decoded.select(
         *row_image(spec, "whole"),
         F.col("env.op").alias("op"),
@@ -172,22 +159,18 @@ def envelope_meta(records: DataFrame) -> DataFrame:
             T.StructField("ts_ms", T.StringType(), True), T.StructField("lsn", T.LongType(), True)]), True),
         T.StructField("op", T.StringType(), True),
         T.StructField("ts_ms", T.StringType(), True),
-        T.StructField(CORRUPT_FIELD, T.StringType(), True),
     ])
-    env = parse_once(F.from_json(value_text, meta_schema,
-                                 {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}))
     df = records.select("topic", "partition", "offset", "timestamp", "key", "value",
-                        value_text.alias("_text"), env.alias("_env"))
-    parsed = F.col("_text").isNotNull() & is_json_object(F.col("_text"), F.col("_env"))
-    df = df.withColumn("parsed", parsed)
+                        parse_once(parse_object(value_text, meta_schema)).alias("_env"))
+    df = df.withColumn("parsed", F.col("_env").isNotNull())
     return df.select(
         "topic", "partition", "offset", "timestamp", "key", "value",
         utf8_text(F.col("key")).alias("key_text"),
         "parsed",
-        F.when(F.col("parsed"), F.col("_env.op")).alias("op"),
-        F.when(F.col("parsed"), F.col("_env.ts_ms").try_cast("long")).alias("ts_ms"),
-        F.when(F.col("parsed"), F.col("_env.source.lsn")).alias("lsn"),
-        F.when(F.col("parsed"), F.col("_env.source.ts_ms").try_cast("long")).alias("source_ts_ms"),
+        F.col("_env.op").alias("op"),
+        F.col("_env.ts_ms").try_cast("long").alias("ts_ms"),
+        F.col("_env.source.lsn").alias("lsn"),
+        F.col("_env.source.ts_ms").try_cast("long").alias("source_ts_ms"),
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("parsed"), F.lit("corrupt"))
         .otherwise(F.col("_env.op")).alias("kind"),

@@ -111,14 +111,10 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType(), True),
 ])
 
-CORRUPT_FIELD = "_corrupt_record"
-
-
 def envelope_schema(row: T.StructType) -> T.StructType:
     """The change envelope for one table's row schema.
 
-    The top-level ``ts_ms`` is declared as text, so the number keeps its exact digits;
-    a trailing field collects the raw text of values that do not parse.
+    The top-level ``ts_ms`` is declared as text, so the number keeps its exact digits.
     """
     return T.StructType([
         T.StructField("before", row, True),
@@ -128,7 +124,6 @@ def envelope_schema(row: T.StructType) -> T.StructType:
         T.StructField("ts_ms", T.StringType(), True),
         T.StructField("ts_us", T.LongType(), True),
         T.StructField("ts_ns", T.LongType(), True),
-        T.StructField(CORRUPT_FIELD, T.StringType(), True),
     ])
 
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from cdcmart.functions.columns import is_json_object, parse_envelope
+from cdcmart.functions.columns import parse_envelope
 from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.state import seed_changes
 from cdcmart.plans.history import orders_as_of_job
@@ -39,12 +39,14 @@ def test_orders_as_of_before_the_snapshot_and_in_another_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_blank_and_trailing_values_are_not_objects(spark):
+def test_only_single_complete_objects_are_parsed(spark):
     # Made-up change values, most of them deliberately broken.
-    values = ['{"op": "c"}', '{"op": "c"} \n', "", "  ", '{"op": "c"} junk', "[1]", None]
-    rows = spark.createDataFrame([(v,) for v in values], "v string")
-    parsed = rows.select(is_json_object(F.col("v"), parse_envelope(F.col("v"), AISLES.schema)).alias("ok")).collect()
-    assert [bool(r.ok) for r in parsed] == [True, True, False, False, False, False, False]
+    good = ['{"op": "c"}', ' {"op": "c"} \n', '{"op": "c", "ts_us": "x"}', '{"op": "c", "after": 7}', '{"op": "c", "more": [{"a": 1} ]}']
+    bad = ["", "  ", "junk", "1", "null", "[1]", '[{"op": "c"}]', '{"op": "c"', '{"op": "c"} junk', '{"op": "c"} junk}', '{"op": "c"}{"op": "c"}',
+           '{"op": "c"},{"op": "c"}', '{"op": "c"},', '{"op": "c"}]', '{"op": "c"} ],[{}', '{"op": "c"},0]', '{"op": "c"}}', "{'op': 'c'}", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    parsed = rows.select(parse_envelope(F.col("v"), AISLES.schema).alias("env")).collect()
+    assert [r.env and r.env.op for r in parsed] == ["c"] * len(good) + [None] * len(bad)
 
 
 def test_an_empty_value_filters_nothing(spark):
