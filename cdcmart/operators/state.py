@@ -83,8 +83,8 @@ def latest_per_key(changes: DataFrame, keys: tuple[str, ...] | list[str]) -> Dat
     the shuffle, so a key with millions of changes costs no more shuffle than one with two.
     """
     keys = list(keys)
-    rest = [c for c in changes.columns if c not in keys and c not in ("_version", "ingested_at")]
-    packed = F.struct(F.col("_version"), F.col("ingested_at"), *[F.col(c) for c in rest])
+    first = [c for c in ("_version", "ingested_at") if c in changes.columns]
+    packed = F.struct(*first, *[c for c in changes.columns if c not in (*keys, *first)])
     winners = changes.groupBy(*keys).agg(F.max(packed).alias("_w"))
     return winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in changes.columns if c not in keys]) \
         .select(changes.columns)

@@ -27,7 +27,7 @@ from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink, table_stream_source
 from cdcmart.sources.tables import SourceTables, read_change_log
 from cdcmart.specs import ALL_SPECS, ORDERS, SOURCE_SCHEMA
-from cdcmart.streaming.layer_jobs import apply_changes, run_to_end, silver_view, start_bronze, start_silver
+from cdcmart.streaming.layer_jobs import apply_changes, run_to_end, silver_rows, silver_view, start_bronze, start_silver
 
 CHANGE_LOG = "change_records.parquet"
 
@@ -112,8 +112,8 @@ def table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of silver.orders_clean, read after the stream repointed it."""
     lake = Lake.scratch(spark, "scan")
     run_to_end(start_bronze(spark, _log(folder), ORDERS, lake))
-    run_to_end(start_silver(spark, ORDERS, lake, buckets=None))
-    return silver_view(lake.read(ORDERS.silver_table), ORDERS)
+    run_to_end(start_silver(spark, ORDERS, lake))
+    return silver_view(silver_rows(lake, ORDERS), ORDERS)
 
 
 def overwrite_table_sink_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +332,7 @@ def skip_empty_batch_job(spark: SparkSession, folder: str) -> DataFrame:
         wrote = apply_changes(lake, ORDERS, batch)
         steps.append((step, wrote, lake.exists(ORDERS.silver_table)))
     report = spark.createDataFrame(steps, "step string, wrote boolean, table_exists boolean")
-    return report.withColumn("table_rows", lake.read(ORDERS.silver_table).agg(F.count(F.lit(1))).scalar())
+    return report.withColumn("table_rows", silver_rows(lake, ORDERS).agg(F.count(F.lit(1))).scalar())
 
 
 def bootstrap_target_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +340,7 @@ def bootstrap_target_job(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark, "bootstrap")
     lake.ensure_namespaces()
     apply_changes(lake, ORDERS, _orders_changes(spark, folder))
-    return silver_view(lake.read(ORDERS.silver_table), ORDERS)
+    return silver_view(silver_rows(lake, ORDERS), ORDERS)
 
 
 def conditional_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,7 +350,7 @@ def conditional_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     lake.ensure_namespaces()
     apply_changes(lake, ORDERS, seed_changes(snapshot_of(spark, folder, ORDERS), ORDERS))
     apply_changes(lake, ORDERS, _orders_changes(spark, folder))
-    return silver_view(lake.read(ORDERS.silver_table), ORDERS)
+    return silver_view(silver_rows(lake, ORDERS), ORDERS)
 
 
 def soft_delete_apply_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +369,7 @@ def late_change_guard_job(spark: SparkSession, folder: str) -> DataFrame:
     newer = F.coalesce(F.col("_version.ts_ms") > middle, F.lit(False))
     apply_changes(lake, ORDERS, changes.filter(newer))
     apply_changes(lake, ORDERS, changes.filter(~newer))
-    return silver_view(lake.read(ORDERS.silver_table), ORDERS)
+    return silver_view(silver_rows(lake, ORDERS), ORDERS)
 
 
 def checkpoint_resume_job(spark: SparkSession, folder: str) -> DataFrame:

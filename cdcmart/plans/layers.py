@@ -21,6 +21,7 @@ from cdcmart.streaming.layer_jobs import (
     live,
     run_to_end,
     seed_silver,
+    silver_rows,
     silver_view,
     start_bronze,
     start_silver,
@@ -65,10 +66,7 @@ def silver_job(spark: SparkSession, folder: str, spec: TableSpec, lake: Lake | N
                guard: str = "version", buckets: int | None = None) -> DataFrame:
     """Seed one table's state from its extract, apply its change stream, return the state.
 
-    ``buckets`` hash-partitions the state so that each micro-batch rewrites only the buckets
-    it touches; it pays off for long-running streams whose batches are small next to the
-    table. A one-shot run over a backlog is a single batch that touches every bucket, so
-    the default keeps the table whole.
+    ``buckets`` hash-partitions the state, see ``apply_changes``.
     """
     lake = lake or Lake.scratch(spark, "silver")
     state = build_silver(spark, change_log_path(folder), spec, lake, snapshot_of(spark, folder, spec), guard,
@@ -109,10 +107,10 @@ def current_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS
         run_to_end(q)
     run_together([lambda spec=spec: seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
                   for spec in specs if not lake.exists(spec.silver_table)])
-    silver = [start_silver(spark, spec, lake, buckets=None) for spec in specs]
+    silver = [start_silver(spark, spec, lake) for spec in specs]
     for q in silver:
         run_to_end(q)
-    return {spec.name: live(lake.read(spec.silver_table), spec, include_deleted) for spec in specs}
+    return {spec.name: live(silver_rows(lake, spec), spec, include_deleted) for spec in specs}
 
 
 def demand_by_time_after_changes_job(spark: SparkSession, folder: str, lake: Lake | None = None,
@@ -250,7 +248,7 @@ def silver_replay_check_job(spark: SparkSession, folder: str, lake: Lake | None
     a batch recomputation over the same seed and bronze log (an empty result is healthy)."""
     lake = lake or Lake.scratch(spark, "replay")
     current_tables(spark, folder, lake, ALL_SPECS, include_deleted=True)
-    parts = [replay_differences(spec, lake.read(spec.silver_table), lake.read(spec.bronze_table),
+    parts = [replay_differences(spec, silver_rows(lake, spec), lake.read(spec.bronze_table),
                                 snapshot_of(spark, folder, spec)) for spec in ALL_SPECS]
     out = parts[0]
     for p in parts[1:]:

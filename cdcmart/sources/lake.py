@@ -207,6 +207,18 @@ class Lake:
         self._replace_versions(table, {"": path}, whole=True)
         return path
 
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add the rows of ``df`` to ``table``, creating it when missing."""
+        if not self.exists(table):
+            self.replace(df, table)
+            return
+        df.write.mode("append").parquet(self.location(table))
+        self.spark.catalog.refreshTable(table)
+
+    def count(self, table: str) -> int:
+        """Rows of ``table``, read from the file footers."""
+        return self.read(table).count()
+
     def create_partitioned(self, df: DataFrame, table: str, column: str) -> str:
         """Write ``df`` partitioned by ``column`` to a new directory and register it as
         ``table`` with one catalog partition per value.

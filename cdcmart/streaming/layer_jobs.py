@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdcmart.operators.changes import bronze_rows
 from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_changes, upsert
+from cdcmart.sources.keyed_table import KeyedTable
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink
 from cdcmart.specs import DEFAULT_TOPIC_PREFIX, SNAPSHOT_MS, TableSpec
@@ -43,8 +44,6 @@ def _suffix(lake: Lake) -> str:
 
 
 BUCKET = "_bucket"
-#: Buckets of a silver table that a stream creates.
-STREAM_BUCKETS = 64
 
 
 def bucket_of(spec: TableSpec, buckets: int) -> Column:
@@ -56,44 +55,48 @@ def apply_changes(lake: Lake, spec: TableSpec, changes: DataFrame, buckets: int
     """Fold a batch of state changes into the silver table; returns whether it wrote.
 
     An empty batch writes nothing. The first non-empty batch creates the table, delete rows
-    included; later batches go through the version-guarded upsert.
+    included. Later batches append their newest change per key, and now and then the changes
+    are merged into the table; ``silver_rows`` reads both.
 
-    Without ``buckets`` the whole table is rewritten per batch. With ``buckets`` the table is
-    partitioned by a hash of the key; a batch reads (by partition pruning) and rewrites only
-    the buckets its keys fall in, and repoints just those partitions, so the cost of a batch
-    follows the buckets it touches rather than the table size. A table without buckets gets
-    them with the first such batch; their number must then stay the same.
+    With ``buckets`` the table is partitioned by a hash of the key instead, and a batch rewrites
+    the buckets its keys fall in. That suits batches whose keys lie in few buckets. A table
+    without buckets gets them with the first such batch; their number must then stay the same.
     """
-    table = spec.silver_table
-    if buckets:
-        changes = changes.withColumn(BUCKET, bucket_of(spec, buckets))
+    state = KeyedTable(lake, spec.silver_table, spec.keys)
     changes = changes.persist()
     try:
-        if changes.isEmpty():
-            return False
         if not buckets:
-            if lake.exists(table):
-                nxt = upsert(lake.read(table), changes, spec.keys)
-            else:
-                nxt = latest_per_key(changes, spec.keys)
-            lake.replace(nxt, table)
-            return True
-        if not lake.exists(table):
-            lake.create_partitioned(latest_per_key(changes, spec.keys), table, BUCKET)
-            return True
-        current = lake.read(table)
-        if BUCKET not in current.columns:
-            current = current.withColumn(BUCKET, bucket_of(spec, buckets))
-            lake.create_partitioned(upsert(current, changes, spec.keys), table, BUCKET)
-            return True
-        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-        current = current.filter(F.col(BUCKET).isin(touched))
-        lake.replace_partitions(upsert(current, changes, spec.keys), table, BUCKET, touched)
-        return True
+            return state.put(changes)
+        return not changes.isEmpty() and _rewrite_buckets(state, spec, changes, buckets)
     finally:
         changes.unpersist()
 
 
+def _rewrite_buckets(state: KeyedTable, spec: TableSpec, changes: DataFrame, buckets: int) -> bool:
+    lake, table, bucket = state.lake, state.table, bucket_of(spec, buckets)
+    changes = changes.withColumn(BUCKET, bucket)
+    if not lake.exists(table):
+        lake.create_partitioned(latest_per_key(changes, spec.keys), table, BUCKET)
+        return True
+    current = lake.read(table)
+    if BUCKET not in current.columns:
+        state.merge()
+        current = lake.read(table).withColumn(BUCKET, bucket)
+        lake.create_partitioned(upsert(current, changes, spec.keys), table, BUCKET)
+        return True
+    if not current.limit(1000).filter(F.col(BUCKET) != bucket).isEmpty():
+        raise ValueError(f"{table} was written with another number of buckets than {buckets}")
+    touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+    current = current.filter(F.col(BUCKET).isin(touched))
+    lake.replace_partitions(upsert(current, changes, spec.keys), table, BUCKET, touched)
+    return True
+
+
+def silver_rows(lake: Lake, spec: TableSpec) -> DataFrame:
+    """The current row of every key of a silver table, deleted ones included."""
+    return KeyedTable(lake, spec.silver_table, spec.keys).read()
+
+
 def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,
                 snapshot_ms: int = SNAPSHOT_MS, guard: str = "version", buckets: int | None = None) -> bool:
     """Apply the source extract as inserts at the snapshot time (older than any change).
@@ -115,11 +118,10 @@ def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: Data
 
 def start_silver(spark: SparkSession, spec: TableSpec, lake: Lake, guard: str = "version",
                  trigger: str | None = "availableNow",
-                 max_files_per_trigger: int | None = None, buckets: int | None = STREAM_BUCKETS) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Start the silver upsert of one table from its bronze log; returns the running query.
 
-    A micro-batch rewrites only the ``buckets`` that its keys fall in. With None it rewrites
-    the whole table, which suits a single run over a backlog.
+    A micro-batch appends its newest change per key; see ``apply_changes`` for ``buckets``.
 
     Older or replayed changes never overwrite newer ones (``guard="version"`` compares
     (ts_ms, lsn, offset); ``guard="seconds"`` compares whole seconds only).
@@ -153,7 +155,7 @@ def build_silver(spark: SparkSession, source: str, spec: TableSpec, lake: Lake,
     if snapshot is not None and not lake.exists(spec.silver_table):
         seed_silver(spark, spec, lake, snapshot, guard=guard, buckets=buckets)
     run_to_end(start_silver(spark, spec, lake, guard, buckets=buckets))
-    return lake.read(spec.silver_table)
+    return silver_rows(lake, spec)
 
 
 def silver_view(silver: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,26 +2,25 @@
 
 No query sets a watermark: the views must stay exact however late a record arrives, so
 state is kept for every window or key (use the RocksDB state store for large state).
-Windowed and grouped results are published through ``foreachBatch`` into registered
-tables, replaced atomically per micro-batch; every query is checkpointed and resumes after
-a stop without double counting.
+Counts per window or product replace their table with each micro-batch. Views with a row per
+order, customer or change only add what a micro-batch changed. Every query is checkpointed and
+resumes after a stop without counting anything twice.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cdcmart.functions.columns import epoch_ms_to_timestamp, utf8_text
-from cdcmart.operators.changes import parsed_changes
+from cdcmart.operators.changes import decode_records, parsed_changes
 from cdcmart.plans.history import _parsed_sql
+from cdcmart.sources.keyed_table import KeyedTable
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import change_stream_source, foreach_batch_sink
 from cdcmart.specs import DEFAULT_TOPIC_PREFIX, ORDER_PRODUCTS, ORDERS
-from cdcmart.streaming.layer_jobs import BUCKET, run_to_end
+from cdcmart.streaming.layer_jobs import run_to_end
 
 CHANGE_LOG = "change_records.parquet"
 
@@ -33,38 +32,51 @@ def publish_complete(lake: Lake, table: str):
     return fn
 
 
-def publish_by_key(lake: Lake, table: str, keys: list[str], buckets: int | None = None):
-    """foreachBatch callback for update output: emitted rows replace rows of their key.
+def publish_by_key(table: KeyedTable):
+    """foreachBatch callback for update output: an emitted row replaces the one of its key.
 
-    Without ``buckets`` the table is rewritten per batch. With ``buckets`` it is
-    hash-partitioned by key and a batch rewrites only the buckets its keys fall in. The
-    micro-batch is read more than once; its state version is fixed, so the reads agree.
+    The micro-batch is read more than once; its state version is fixed, so the reads agree.
     """
     def fn(batch: DataFrame, batch_id: int) -> None:
-        if buckets:
-            bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-            batch = batch.withColumn(BUCKET, bucket)
-        if batch.isEmpty():
-            return
-        if not lake.exists(table):
-            if buckets:
-                lake.create_partitioned(batch, table, BUCKET)
-            else:
-                lake.replace(batch, table)
+        table.put(batch.withColumn("_version", F.lit(batch_id).cast("long")))
+    return fn
+
+
+BATCH = "_batch"
+
+
+def publish_new_changes(lake: Lake, table: str):
+    """foreachBatch callback that appends the changes whose best copy came with this batch.
+
+    Each batch is a partition of its own, so a batch repeated after a failure replaces its rows
+    instead of adding them again.
+    """
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("first.seen") == F.col("last_seen")).select(
+            "topic", "first.partition", "first.offset", "first.timestamp", "key", "value",
+            (F.col("first_seen") < F.col("last_seen")).alias("corrects"), F.lit(batch_id).cast("long").alias(BATCH))
+        if new.isEmpty():
             return
-        current = lake.read(table)
-        touched = None
-        if buckets:
-            touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-            current = current.filter(F.col(BUCKET).isin(touched))
-        nxt = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        if buckets:
-            lake.replace_partitions(nxt, table, BUCKET, touched)
+        if lake.exists(table):
+            lake.replace_partitions(new, table, BATCH, [batch_id])
         else:
-            lake.replace(nxt, table)
+            lake.create_partitioned(new, table, BATCH)
     return fn
 
 
+def distinct_changes(lake: Lake) -> DataFrame:
+    """The appended changes: topic, partition, offset, timestamp, key and value of one copy each.
+
+    A copy with a smaller offset that came in a later batch was added as a correction, and the
+    row it corrects is left out. Topics deliver their records in order, so there are few or none.
+    """
+    rows = lake.read(DISTINCT_CHANGES)
+    change = ["topic", "key", "value"]
+    best = rows.filter("corrects").groupBy(*change).agg(F.min("offset").alias("best"))
+    kept = rows.join(best, change, "left").filter(F.col("best").isNull() | (F.col("offset") == F.col("best")))
+    return kept.select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def orders_per_hour(records: DataFrame) -> DataFrame:
     """Changes of the orders topic counted per UTC commit hour by operation.
 
@@ -93,11 +105,15 @@ def product_net_adds(records: DataFrame) -> DataFrame:
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    """Per distinct (topic, key, value), the copy with the smallest offset (null values dropped)."""
-    firsts = records.filter(F.col("value").isNotNull()).groupBy("topic", "key", "value").agg(
-        F.min(F.struct("offset", "partition", "timestamp")).alias("_first"))
-    return firsts.select("topic", "key", "value", F.col("_first.offset").alias("offset"),
-                         F.col("_first.partition").alias("partition"), F.col("_first.timestamp").alias("timestamp"))
+    """Per distinct (topic, key, value), the copy with the smallest offset (null values dropped).
+
+    first: offset, partition and timestamp of that copy, and when its micro-batch was ``seen``;
+    first_seen and last_seen: the same for all copies. A change is new in the batch that it was
+    last seen in, if that is also when its first copy was.
+    """
+    copy = F.struct("offset", "partition", "timestamp", F.current_timestamp().alias("seen"))
+    return records.filter(F.col("value").isNotNull()).withColumn("copy", copy).groupBy("topic", "key", "value").agg(
+        F.min("copy").alias("first"), F.min("copy.seen").alias("first_seen"), F.max("copy.seen").alias("last_seen"))
 
 
 def throughput(records: DataFrame, window: str = "5 minutes") -> DataFrame:
@@ -111,40 +127,53 @@ def throughput(records: DataFrame, window: str = "5 minutes") -> DataFrame:
     return g.select("topic", F.col("w.start").alias("window_start"), "records", "tombstones", "value_bytes")
 
 
-USER_STATE_SCHEMA = "order_ids array<long>, last_ms long"
-USER_OUTPUT_SCHEMA = "user_id long, orders_created long, last_created_at timestamp"
-
-
-def _user_orders(key, batches, state):
-    """Per-customer state: the set of created order ids and the latest creation time."""
-    if state.exists:
-        ids, last = state.get
-        orders = set(ids)
-    else:
-        orders, last = set(), None
-    for pdf in batches:
-        orders.update(int(x) for x in pdf["order_id"].dropna())
-        ms = pdf["source_ts_ms"].dropna()
-        if len(ms):
-            m = int(ms.max())
-            last = m if last is None else max(last, m)
-    state.update((sorted(orders), last))
-    yield pd.DataFrame({
-        "user_id": [int(key[0])],
-        "orders_created": [len(orders)],
-        "last_created_at": [pd.to_datetime(last, unit="ms", utc=True) if last is not None else pd.NaT],
-    })
-
-
 def user_last_orders(records: DataFrame) -> DataFrame:
     """Per customer: orders created through the change stream and the latest creation time.
 
-    Kept with per-customer state; a customer's state is the set of their created order ids,
-    so re-sent or late inserts change nothing twice.
+    A customer's state is the set of their created order ids, so re-sent or late inserts change
+    nothing twice.
     """
     inserts = parsed_changes(records, ORDERS).filter((F.col("op") == "c") & F.col("user_id").isNotNull())
-    return inserts.select("user_id", "order_id", "source_ts_ms").groupBy("user_id").applyInPandasWithState(
-        _user_orders, USER_OUTPUT_SCHEMA, USER_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return inserts.groupBy("user_id").agg(
+        F.size(F.collect_set("order_id")).cast("long").alias("orders_created"),
+        epoch_ms_to_timestamp(F.max("source_ts_ms")).alias("last_created_at"))
+
+
+def order_baskets(order_records: DataFrame, item_records: DataFrame) -> DataFrame:
+    """Every created order with its basket: order_id, user_id, created_at, items, last_item_at.
+
+    Both streams meet in one state per order: the newest insert of the order itself, the set of
+    its products and the time of the latest one. It doesn't matter which comes first or how much
+    later the rest does. Orders of which only items are known yet are kept but not shown.
+    Updates and deletes don't count.
+    """
+    def inserts(records: DataFrame, spec, *columns) -> DataFrame:
+        rows = decode_records(records, spec).filter(F.col("env.op") == "c")
+        for key in spec.keys:
+            rows = rows.filter(F.col(f"env.after.{key}").isNotNull())
+        return rows.select(F.col("env.after.order_id").alias("order_id"), *columns)
+
+    created = F.col("env.source.ts_ms").try_cast("long")
+    newest = F.struct(F.col("env.ts_ms").try_cast("long").alias("ts_ms"), F.col("env.source.lsn").alias("lsn"), F.col("offset"),
+                      F.col("env.after.user_id").alias("user_id"), created.alias("created"))
+    orders = inserts(order_records, ORDERS, newest.alias("made"))
+    items = inserts(item_records, ORDER_PRODUCTS, F.col("env.after.product_id").alias("product_id"), created.alias("added"))
+    known = orders.unionByName(items, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("made").alias("made"), F.size(F.collect_set("product_id")).cast("long").alias("items"), F.max("added").alias("added"))
+    return known.filter(F.col("made").isNotNull()).select(
+        "order_id", F.col("made.user_id").alias("user_id"), epoch_ms_to_timestamp(F.col("made.created")).alias("created_at"),
+        "items", epoch_ms_to_timestamp(F.col("added")).alias("last_item_at"))
+
+
+DISTINCT_CHANGES = "bronze.distinct_changes"
+
+
+def user_last_order_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "gold.live_user_last_order", ["user_id"])
+
+
+def order_basket_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "gold.live_order_baskets", ["order_id"])
 
 
 def _records(spark: SparkSession, source: str, topic: str | None, fmt: str, max_per_trigger: int | None):
@@ -168,11 +197,10 @@ def start_live_product_net_adds(spark: SparkSession, source: str, lake: Lake, fm
 
 
 def start_change_stream_dedup(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
-                              trigger: str | None = "availableNow", max_per_trigger: int | None = None,
-                              buckets: int | None = None) -> StreamingQuery:
+                              trigger: str | None = "availableNow", max_per_trigger: int | None = None) -> StreamingQuery:
     view = first_copies(_records(spark, source, None, fmt, max_per_trigger))
-    publish = publish_by_key(lake, "bronze.distinct_changes", ["topic", "key", "value"], buckets)
-    return foreach_batch_sink(view, publish, lake.checkpoint("change_stream_dedup"), None, trigger, "update")
+    return foreach_batch_sink(view, publish_new_changes(lake, DISTINCT_CHANGES), lake.checkpoint("change_stream_dedup"),
+                              None, trigger, "update")
 
 
 def start_topic_throughput(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
@@ -185,17 +213,30 @@ def start_topic_throughput(spark: SparkSession, source: str, lake: Lake, fmt: st
 
 def start_live_user_last_order(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
                                trigger: str | None = "availableNow", max_per_trigger: int | None = None,
-                               prefix: str = DEFAULT_TOPIC_PREFIX, buckets: int | None = None) -> StreamingQuery:
+                               prefix: str = DEFAULT_TOPIC_PREFIX) -> StreamingQuery:
     view = user_last_orders(_records(spark, source, ORDERS.topic(prefix), fmt, max_per_trigger))
-    return foreach_batch_sink(view, publish_by_key(lake, "gold.live_user_last_order", ["user_id"], buckets),
+    return foreach_batch_sink(view, publish_by_key(user_last_order_table(lake)),
                               lake.checkpoint("live_user_last_order"), None, trigger, "update")
 
 
-def _run(spark: SparkSession, folder: str, start, table: str) -> DataFrame:
+def start_live_order_baskets(spark: SparkSession, source: str, lake: Lake, fmt: str = "parquet",
+                             trigger: str | None = "availableNow", max_per_trigger: int | None = None,
+                             prefix: str = DEFAULT_TOPIC_PREFIX) -> StreamingQuery:
+    orders, items = (_records(spark, source, spec.topic(prefix), fmt, max_per_trigger) for spec in (ORDERS, ORDER_PRODUCTS))
+    return foreach_batch_sink(order_baskets(orders, items), publish_by_key(order_basket_table(lake)),
+                              lake.checkpoint("live_order_baskets"), None, trigger, "update")
+
+
+def _finished(spark: SparkSession, folder: str, start) -> Lake:
+    """A fresh lake in which a live view has read the whole change log."""
     lake = Lake.scratch(spark, "live")
     lake.ensure_namespaces()
     run_to_end(start(spark, f"{folder}/{CHANGE_LOG}", lake))
-    return lake.read(table)
+    return lake
+
+
+def _run(spark: SparkSession, folder: str, start, table: str) -> DataFrame:
+    return _finished(spark, folder, start).read(table)
 
 
 def live_orders_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +248,9 @@ def live_product_net_adds_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_stream_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run(spark, folder, start_change_stream_dedup, "bronze.distinct_changes")
-    return out.select("topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("key"),
-                      utf8_text(F.col("value")).alias("value"))
+    return distinct_changes(_finished(spark, folder, start_change_stream_dedup)).select(
+        "topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("key"),
+        utf8_text(F.col("value")).alias("value"))
 
 
 def topic_throughput_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +258,11 @@ def topic_throughput_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_user_last_order_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, start_live_user_last_order, "gold.live_user_last_order")
+    return user_last_order_table(_finished(spark, folder, start_live_user_last_order)).read().drop("_version")
+
+
+def live_order_baskets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_basket_table(_finished(spark, folder, start_live_order_baskets)).read().drop("_version")
 
 
 # ---------------------------------------------------------------------------------------
@@ -253,3 +298,14 @@ LIVE_USER_LAST_ORDER_SQL = f"""WITH {_parsed_sql(ORDERS)}
 SELECT user_id, count(DISTINCT order_id) AS orders_created,
        make_timestamp(max(source_ts_ms) * 1000) AS last_created_at
 FROM parsed WHERE op = 'c' AND user_id IS NOT NULL GROUP BY user_id"""
+
+LIVE_ORDER_BASKETS_SQL = f"""WITH {_parsed_sql(ORDERS, "o_")}, {_parsed_sql(ORDER_PRODUCTS, "i_")},
+items AS (
+  SELECT order_id, count(DISTINCT product_id) AS items, max(source_ts_ms) AS last_ms
+  FROM i_parsed WHERE op = 'c' AND order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id),
+made AS (
+  SELECT DISTINCT ON (order_id) order_id, user_id, source_ts_ms FROM o_parsed WHERE op = 'c' AND order_id IS NOT NULL
+  ORDER BY order_id, ts_ms DESC NULLS LAST, lsn DESC NULLS LAST, "offset" DESC)
+SELECT order_id, user_id, make_timestamp(source_ts_ms * 1000) AS created_at, coalesce(items, 0) AS items,
+       make_timestamp(last_ms * 1000) AS last_item_at
+FROM made LEFT JOIN items USING (order_id)"""

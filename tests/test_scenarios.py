@@ -21,7 +21,7 @@ from cdcmart.operators.state import changes_from_bronze, current_state, latest_p
 from cdcmart.plans import marts
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import AISLES, ORDERS, PRODUCTS, RECORD_SCHEMA
-from cdcmart.streaming.layer_jobs import apply_changes, build_silver, run_to_end, start_bronze, start_silver
+from cdcmart.streaming.layer_jobs import apply_changes, build_silver, run_to_end, silver_rows, start_bronze, start_silver
 
 T = 1700000000000
 
@@ -67,7 +67,7 @@ def apply_batches(spark, tmp_path, spec, batches, guard="version", image="whole"
 def state_of(lake, spec):
     if not lake.exists(spec.silver_table):
         return None
-    return {tuple(r[k] for k in spec.keys): r for r in lake.read(spec.silver_table).collect()}
+    return {tuple(r[k] for k in spec.keys): r for r in silver_rows(lake, spec).collect()}
 
 
 def one(lake, spec, key=1):
@@ -184,7 +184,7 @@ def test_deleted_order_excluded_from_demand_unless_asked(spark, tmp_path):
     lake = apply_batches(spark, tmp_path, ORDERS, [
         [log.record({"order_id": 1}, "c", order, ms=0)],
         [log.record({"order_id": 1}, "d", None, {**{k: None for k in order}, "order_id": 1}, ms=5000)]])
-    silver = lake.read(ORDERS.silver_table)
+    silver = silver_rows(lake, ORDERS)
     assert marts.order_demand_by_time(silver.filter(~F.col("is_deleted"))).count() == 0
     assert marts.order_demand_by_time(silver).count() == 1
 
@@ -242,7 +242,7 @@ def test_streams_resume_without_duplicates_or_loss(spark, sf001, tmp_path):
     run_to_end(start_silver(spark, ORDERS, lake))
     topic = table.filter(pa.compute.equal(table["topic"], ORDERS.topic()))
     assert lake.read(ORDERS.bronze_table).count() == topic.num_rows
-    streamed = {r.order_id: (r.user_id, r.is_deleted) for r in lake.read(ORDERS.silver_table).collect()}
+    streamed = {r.order_id: (r.user_id, r.is_deleted) for r in silver_rows(lake, ORDERS).collect()}
     records = spark.read.parquet(os.path.join(sf001, "change_records.parquet"))
     batch = current_state(changes_from_bronze(bronze_rows(records.filter(F.col("topic") == ORDERS.topic()), ORDERS),
                                               ORDERS), ORDERS, include_deleted=True)
@@ -301,8 +301,8 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, tmp_path):
     bucketed = {k: (r.aisle, r.is_deleted) for k, r in state_of(lake, AISLES).items()}
     partitions = {r[0] for r in spark.sql(f"SHOW PARTITIONS {AISLES.silver_table}").collect()}
     assert 1 < len(partitions) <= 8
-    touched = {r._bucket for r in lake.read(AISLES.silver_table).filter(F.col("aisle_id").isin(3, 99)).collect()}
-    assert lake.read(AISLES.silver_table).filter(F.col("_bucket").isin(sorted(touched))).count() < len(bucketed)
+    touched = {r._bucket for r in silver_rows(lake, AISLES).filter(F.col("aisle_id").isin(3, 99)).collect()}
+    assert silver_rows(lake, AISLES).filter(F.col("_bucket").isin(sorted(touched))).count() < len(bucketed)
     plain = apply_batches(spark, tmp_path, AISLES, [first, later])
     assert bucketed == {k: (r.aisle, r.is_deleted) for k, r in state_of(plain, AISLES).items()}
     assert bucketed[(3,)] == ("new", False) and bucketed[(99,)] == ("added", False)

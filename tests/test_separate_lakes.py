@@ -12,7 +12,7 @@ from cdcmart.operators.state import seed_changes
 from cdcmart.plans.history import orders_as_of_job
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import AISLES
-from cdcmart.streaming.layer_jobs import apply_changes
+from cdcmart.streaming.layer_jobs import apply_changes, silver_rows
 
 
 def _aisles(spark, *keys):
@@ -25,7 +25,7 @@ def test_a_second_lake_does_not_cost_the_first_its_rows(spark):
         apply_changes(first, AISLES, _aisles(spark, 1, 2, 3, 4, 5), buckets)
         apply_changes(second, AISLES, _aisles(spark, 9), buckets)
         apply_changes(first, AISLES, _aisles(spark, 6), buckets)
-        assert {r.aisle_id for r in first.read(AISLES.silver_table).collect()} == {1, 2, 3, 4, 5, 6}
+        assert {r.aisle_id for r in silver_rows(first, AISLES).collect()} == {1, 2, 3, 4, 5, 6}
 
 
 def test_orders_as_of_before_the_snapshot_and_in_another_zone(spark, sf001):
@@ -66,11 +66,11 @@ def test_replaced_versions_are_removed_after_their_grace_period(spark):
         for key in range(4):
             apply_changes(lake, AISLES, _aisles(spark, key))
         assert len(_versions(lake)) == expected
-        assert lake.read(AISLES.silver_table).count() == 4
+        assert silver_rows(lake, AISLES).count() == 4
     lake = Lake(spark, f"{root}-buckets", keep_seconds=0)
     for _ in range(3):
         apply_changes(lake, AISLES, _aisles(spark, *range(10)), buckets=1)
-    assert len(_versions(lake)) == 1 and lake.read(AISLES.silver_table).count() == 10
+    assert len(_versions(lake)) == 1 and silver_rows(lake, AISLES).count() == 10
 
 
 def test_a_whole_table_gets_buckets_with_the_first_bucketed_batch(spark):
@@ -78,5 +78,5 @@ def test_a_whole_table_gets_buckets_with_the_first_bucketed_batch(spark):
     apply_changes(lake, AISLES, _aisles(spark, *range(20)))
     apply_changes(lake, AISLES, _aisles(spark, 20), buckets=4)
     apply_changes(lake, AISLES, _aisles(spark, 21), buckets=4)
-    rows = lake.read(AISLES.silver_table)
+    rows = silver_rows(lake, AISLES)
     assert "_bucket" in rows.columns and {r.aisle_id for r in rows.collect()} == set(range(22))
