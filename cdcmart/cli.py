@@ -16,7 +16,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cdcmart.plans import baskets, building_blocks, changelog, customers, history, layers, marts, models, quality
+from cdcmart.plans import (baskets, building_blocks, changelog, customers, erasure, forecast, history, layers, marts, models,
+                           quality, recommend)
 from cdcmart.sources.bulk_load import bulk_load
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import ALL_SPECS
@@ -101,11 +102,15 @@ JOBS = {
     "change_stream_dedup": live.change_stream_dedup_job,
     "topic_throughput": live.topic_throughput_job,
     "live_user_last_order": live.live_user_last_order_job,
+    "live_order_baskets": live.live_order_baskets_job,
     "reorder_propensity": models.reorder_propensity_job,
     "days_to_next_order": models.days_to_next_order_job,
     "customer_segments": models.customer_segments_job,
     "product_embeddings": models.product_embeddings_job,
     "similar_products": models.similar_products_job,
+    "product_recommendations": recommend.product_recommendations_job,
+    "department_demand_forecast": forecast.department_demand_forecast_job,
+    "erase_customers": erasure.erase_customers_job,
     **{name[: -len("_job")]: fn for name, fn in vars(building_blocks).items()
        if name.endswith("_job") and callable(fn) and getattr(fn, "__module__", "") == building_blocks.__name__},
     "primary_key_check": quality.source_key_violations_job,

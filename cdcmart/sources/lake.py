@@ -34,6 +34,14 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps start from files
+    whose size the planner knows."""
+    path = f"{shared_checkpoint_dir(df.sparkSession).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
