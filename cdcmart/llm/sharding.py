@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cdcmart.llm.common import materialise, other_columns, read_table
+from cdcmart.llm.training_order import feistel
 
 #: Partitions whose counts are drawn in one task.
 PARTS_PER_DRAW = 1024
@@ -23,24 +24,35 @@ ROWS_PER_BLOCK = 10_000
 
 
 def draw(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
-    """How many of ``n`` rows go to each shard with ``room`` places left.
-
-    The generator takes populations below 10^9; beyond, a rounded normal variate with the
-    same mean and variance stands in, within the possible range, so that sizes stay exact.
-    """
+    """How many of ``n`` rows go to each shard with ``room`` places left."""
     out, rest = np.zeros(len(room), np.int64), int(room.sum())
     for j, places in enumerate(map(int, room)):
         rest -= places
-        if places + rest < 10**9:
-            x = int(rng.hypergeometric(places, rest, n)) if places + rest else 0
-        else:
-            size, p = places + rest, places / (places + rest)
-            x = round(rng.normal(n * p, (n * p * (1 - p) * (size - n) / (size - 1)) ** 0.5))
-        out[j] = min(max(x, n - rest, 0), places, n)
+        out[j] = hypergeometric(rng, places, rest, n)
         n -= int(out[j])
     return out
 
 
+def hypergeometric(rng: np.random.Generator, places: int, others: int, n: int) -> int:
+    """How many of ``n`` rows, put at random into ``places + others``, lie in ``places``.
+
+    By inversion from the most likely count: each count's probability follows from its
+    neighbour's, so tables of any size are drawn by the same exact law. Counts further than 40
+    standard deviations away are less likely than the smallest floating-point number.
+    """
+    low, high, total = max(0, n - others), min(places, n), places + others
+    if low == high:
+        return low
+    mode = (n + 1) * (places + 1) // (total + 2)
+    share = places / total
+    reach = int(40 * (n * share * (1 - share) * (total - n) / max(total - 1, 1)) ** 0.5) + 40
+    k = np.arange(max(low, mode - reach), min(high, mode + reach) + 1, dtype=np.float64)
+    steps = np.log(places - k[:-1]) + np.log(n - k[:-1]) - np.log(k[1:]) - np.log(others - n + k[1:])
+    logs = np.append(0.0, np.cumsum(steps))
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(sums, rng.random() * sums[-1], "right")])
+
+
 def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     """For each partition (part, rows) the running totals of its rows by shard: part, rows, cuts.
 
@@ -89,8 +101,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         out = np.empty(len(part), np.int32)
         for p, own in part.groupby(part).groups.items():
             own = part.index.get_indexer(own)
-            order = np.random.default_rng([seed, 2, int(p)]).permutation(int(n.iloc[own[0]]))
-            out[own] = np.searchsorted(cuts.iloc[own[0]], order[at.to_numpy()[own]], "right")
+            key = int(np.random.default_rng([seed, 2, int(p)]).integers(1 << 60))
+            place = feistel(at.to_numpy()[own], int(n.iloc[own[0]]), key)
+            out[own] = np.searchsorted(cuts.iloc[own[0]], place.astype(np.int64), "right")
         return pd.Series(out)
 
     per_shard = (matrix.agg(F.sum("rows")).first()[0] or 0) / shards
