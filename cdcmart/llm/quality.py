@@ -55,24 +55,23 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     Words are runs of characters other than ASCII white space. ``n_dup_lines`` counts lines
     with a word that equal an earlier line. ``n_repeat_words`` counts words inside windows of
     three words that occur at least twice in the text: window hashes are sorted with their
-    position in the low bits, so equal windows become neighbours, and the work is that of a
-    sort even for very long or very repetitive texts. Columns of ``docs`` named like a
+    positions, so equal windows become neighbours, and the work is that of a sort even for very
+    long or very repetitive texts. Columns of ``docs`` named like a
     measure are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     solid = F.translate("body", WHITE, "")
     windows = ("CASE WHEN n_words >= 3 THEN transform(sequence(0, n_words - 3), "
-               "i -> (xxhash64(words[i], words[i + 1], words[i + 2]) & ~low) | i) ELSE array() END")
-    twice = ("filter(sorted, (v, k) -> ((v ^ get(sorted, k - 1)) & ~low) = 0 OR ((v ^ get(sorted, k + 1)) & ~low) = 0)")
+               "i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS at)) ELSE array() END")
+    twice = ("filter(sorted, (v, k) -> v.hash = get(sorted, k - 1).hash OR v.hash = get(sorted, k + 1).hash)")
     return (docs.select(F.struct(*other_columns(docs, *MEASURES)).alias("row"), body.alias("body"))
             .withColumn("trimmed", F.btrim("body", F.lit(WHITE)))
             .withColumn("words", F.when(F.col("trimmed") == "", F.array().cast("array<string>"))
                         .otherwise(F.split("trimmed", "[ \\t-\\r]+")))
             .withColumn("lines", F.expr("transform(filter(split(body, '\\n'), x -> btrim(x, ' \\t\\u000b\\u000c\\r') != ''), x -> xxhash64(x))"))
             .withColumn("solid", solid).withColumn("n_words", F.size("words"))
-            .withColumn("low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
-            .withColumn("sorted", F.sort_array(F.expr(windows).cast("array<bigint>")))
-            .withColumn("places", F.sort_array(F.expr(f"transform({twice}, v -> v & low)")))
+            .withColumn("sorted", F.sort_array(F.expr(windows).cast("array<struct<hash:bigint,at:int>>")))
+            .withColumn("places", F.sort_array(F.expr(f"transform({twice}, v -> v.at)")))
             # One element to a row: filters on the measures stay above, where each is computed once.
             .select("row", F.explode(F.array(F.struct(
                 F.col("n_words").cast("long").alias("n_words"), F.length("solid").cast("long").alias("word_chars"),
