@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from cdcmart.llm.common import read_table
-from cdcmart.llm.tokens import SPLIT, PartEncoder, read_ranks, text_slices, tokenizer_file
+from cdcmart.llm.tokens import SPLIT, Known, PartEncoder, read_ranks, text_slices, tokenizer_file
 
 NONE = np.iinfo(np.int32).max
-#: Pieces whose ids are remembered, at most.
-KNOWN = 600_000
 #: Longer pieces get a row of their own with block minima.
 LONG = 512
 #: Cells of one matrix at most.
@@ -83,7 +81,7 @@ class Vocabulary:
                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self.pair_ranks = PairRanks(*np.array(pairs, np.int32).reshape(-1, 3).T)
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
+        self.known = Known()
 
     def merge(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each piece, as little-endian unsigned 32-bit integers."""
@@ -169,10 +167,7 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[bytes]:
         # Letters after at most one space are a single piece.
         split = [(t,) if (t[1:] if t[:1] == " " else t).isalpha() else self.split.findall(t) for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > KNOWN:
-            self.known.clear()
-            new = set(chain.from_iterable(split))
+        new = self.known.missing(set(chain.from_iterable(split)))
         pieces = [p.encode() for p in new]
         self.known.update(zip(new, map(self.merge(pieces).__getitem__, pieces)))
         ids = self.known.__getitem__

@@ -23,6 +23,8 @@ SEQUENCE = 1024
 #: Tokens of one window, about one optimiser step.
 WINDOW = 1 << 20
 END_OF_TEXT = 0
+#: The vocabulary's own end mark: where a text holds it, it is one token.
+END_MARK = "<|endoftext|>"
 
 
 def queued_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, text: str = "text",
@@ -39,7 +41,7 @@ def queued_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT, te
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def encode(batches):
-        encoder, part, ahead = rank_encoder(tokenizer), TaskContext.get().partitionId(), {}
+        encoder, part, ahead = rank_encoder(tokenizer, END_MARK), TaskContext.get().partitionId(), {}
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in text_slices(texts):

@@ -19,22 +19,39 @@ import tiktoken
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
-class PartEncoder:
-    """Encodes texts through ``encode``, which maps a list of strings to a list of id bytes.
+#: Bytes that a cache entry takes besides its text and ids, about.
+ENTRY = 150
 
-    The cache is emptied when it holds ``entries`` parts, so memory stays bounded.
-    """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], entries: int = 800_000):
+class Known(dict):
+    """Ids by text. It is emptied before it would hold more than about ``limit`` bytes."""
+
+    def __init__(self, limit: int = 3 << 26):
+        super().__init__()
+        self.limit = limit
+        self.held = 0
+
+    def missing(self, texts: set[str]) -> list[str]:
+        """The texts to add, so that all of ``texts`` are known."""
+        size = lambda own: 5 * sum(map(len, own)) + ENTRY * len(own)
+        new = [t for t in texts if t not in self]
+        if self.held + size(new) > self.limit:
+            self.clear()
+            self.held = 0
+            new = list(texts)
+        self.held += size(new)
+        return new
+
+
+class PartEncoder:
+    """Encodes texts through ``encode``, which maps a list of strings to a list of id bytes."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.entries = entries
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, cache: dict[str, bytes], parts: set[str], prefix: str) -> None:
-        if len(cache) + len(parts) > self.entries:
-            cache.clear()
-        new = [p for p in parts if p not in cache]
+        self.first, self.later = Known(), Known()
+
+    def _learn(self, cache: Known, parts: set[str], prefix: str) -> None:
+        new = cache.missing(parts)
         cache.update(zip(new, self.encode([prefix + p for p in new])))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -67,14 +84,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=2)
-def rank_encoder(path: str) -> Callable[[str], bytes]:
+@lru_cache(maxsize=4)
+def rank_encoder(path: str, mark: str | None = None) -> Callable[[str], bytes]:
     """Encoder for a rank file: a text's ids as little-endian unsigned 32-bit integers.
 
-    Strings of special tokens in a text are ordinary text.
+    ``mark`` in a text becomes one id, the first behind the ranks; other strings that look like
+    special tokens are ordinary text.
     """
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+    ranks = read_ranks(path)
+    special = {mark: max(ranks.values()) + 1} if mark else {}
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special=set(special), disallowed_special=()).astype("<u4").tobytes()
 
 
 def text_slices(texts: list[str], limit: int = 4_000_000):
