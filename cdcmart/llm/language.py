@@ -23,6 +23,8 @@ from cdcmart.llm.tokens import text_slices
 SAMPLE_ROWS = 20_000
 #: Trigrams share this many cells.
 CELLS = 1 << 16
+#: Characters whose scores are held at once.
+SLICE = 1 << 20
 #: Cost of changing language between two words, in nats.
 SWITCH = 8.0
 #: Least share of a document's words in its main language for it to count as recognised.
@@ -86,7 +88,14 @@ class Model:
         if not len(begin) or not self.languages:
             none = np.zeros((len(begin), len(self.languages)), np.float32)
             return begin, counts, none, np.zeros(len(begin), bool), none
-        sums = np.add.reduceat(self.scores[cells], begin, axis=0)
+        sums = np.zeros((len(begin), len(self.languages)), np.float32)
+        for a in range(0, len(cells), SLICE):
+            # Words that begin in this slice, after what is left of the one before it.
+            first, last = np.searchsorted(begin, (a + 1, a + SLICE))
+            starts = np.append(a, begin[first:last])
+            parts = np.add.reduceat(self.scores[cells[a:a + SLICE]], starts - a, axis=0)
+            own = np.arange(first - 1, last)
+            sums[own[own >= 0]] += parts[own >= 0]
         known = self.scripts[script]
         return begin, counts, np.where(known, sums, sums.min(1, keepdims=True) - 4 * SWITCH), known.any(1), sums
 
@@ -217,5 +226,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents mainly written in one known language, unchanged."""
-    found = docs.withColumn("_found", identified(F.col("text"), corpus_model(spark, folder)))
-    return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.share") >= LEAST_SHARE)).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), identified(F.col("text"), corpus_model(spark, folder)).alias("found"))
+    return found.where((F.col("found.language") != UNKNOWN) & (F.col("found.share") >= LEAST_SHARE)).select("row.*")

@@ -25,7 +25,7 @@ from cdcmart.llm.common import materialise, read_table
 from cdcmart.llm.hashing import shingles
 from cdcmart.llm.tokens import text_slices
 
-#: Labelled rows that a lexicon is learned from, at most; chosen by a hash of the text.
+#: Rows of each label that a lexicon is learned from, about, at most; chosen by a hash of the text.
 SAMPLE_ROWS = 20_000
 #: Patterns that may enter the lexicon by chance; the threshold on the sum absorbs them.
 CHANCE_PATTERNS = 5
@@ -117,7 +117,9 @@ def one_of_each(rows: DataFrame) -> DataFrame:
 
     rows = rows.mapInArrow(keyed, "text string, label int, a long, b long, c long, d long")
     for key in "abcd":
-        rows = rows.dropDuplicates(["label", key])
+        # The least hash decides which text stays, so that every run learns the same.
+        least = F.min(F.struct(F.xxhash64("text"), *[c for c in ("text", "a", "b", "c", "d") if c != key])).alias("own")
+        rows = rows.groupBy("label", key).agg(least).select("label", key, "own.*").select("text", "label", "a", "b", "c", "d")
     return rows.select("text", "label")
 
 
@@ -126,11 +128,14 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
 
     A pattern enters when its share of toxic texts is too high for chance, given how many
     patterns are tried, and at least eight times its share of the others. Its weight is the
-    log of that ratio. Of near copies one text counts.
+    log of that ratio. Of near copies one text counts. Of each label about ``sample_rows`` rows
+    are drawn, so that toxic texts don't get lost among a great many others.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = materialise(one_of_each(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))), "labelled")
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
+    counted = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    toxic_share, other_share = (min(1.0, sample_rows / max(1, counted.get(k, 0))) for k in (1, 0))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.when(F.col("label") == 1, toxic_share).otherwise(other_share) * (1 << 20)
+    rows = materialise(one_of_each(rows.where(drawn)), "labelled")
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 

@@ -274,3 +274,64 @@ def test_pipeline_runs_over_odd_tables(spark, odd_dir):
 
     rows = corpus_pipeline.run(spark, odd_dir)
     assert 0 < rows.select("doc_id").distinct().count() < 1000
+
+
+def test_large_draws_follow_the_exact_law():
+    rng = np.random.default_rng(19)
+    # A small population against the library's own generator, then one of 10^12 rows against its moments.
+    own = np.bincount([sharding.hypergeometric(rng, 12, 20, 9) for _ in range(40_000)], minlength=10) / 40_000
+    theirs = np.bincount(rng.hypergeometric(12, 20, 9, 400_000), minlength=10) / 400_000
+    assert np.abs(own - theirs).max() < 0.01
+    large = np.array([sharding.hypergeometric(rng, 10**11, 9 * 10**11, 3) for _ in range(20_000)])
+    assert np.allclose(np.bincount(large, minlength=4) / 20_000, [0.729, 0.243, 0.027, 0.001], atol=0.012)
+    wide = np.array([sharding.hypergeometric(rng, 10**11, 9 * 10**11, 10**6) for _ in range(3000)])
+    assert abs(wide.mean() - 10**5) < 25 and abs(wide.std() - 300) < 15
+    assert (sharding.draw(rng, np.array([10**12, 5, 0]), 10**12 + 5) == [10**12, 5, 0]).all()
+
+
+def test_packed_ids_equal_the_tokenizer_file(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a<|endoftext|>b", "<|endoftext|>", " <|endoftext|> \n", "<|endoftext", "plain words", ""]
+    library = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got: dict[int, dict] = {}
+    for r in packing.pack(docs, RANKS, sequence=4, window=64).collect():
+        got.setdefault(r.doc_id, {})[r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    for i, text in enumerate(texts):
+        at = 0
+        for start, ids in sorted(got[i].items()):
+            assert start == at
+            at += len(ids)
+        assert [x for _, ids in sorted(got[i].items()) for x in ids] == [*library.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_token_caches_are_bounded_by_bytes():
+    rng = random.Random(43)
+    known = tokens.Known(limit=1_000_000)
+    for _ in range(50):
+        texts = {"".join(rng.choice("中文字") for _ in range(1000)) for _ in range(100)}
+        known.update((t, b"") for t in known.missing(texts))
+        assert texts <= known.keys() and sum(map(len, known)) <= 200_000
+
+
+def test_word_scores_do_not_depend_on_the_slice(spark, monkeypatch):
+    docs = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
+    model, texts = language.learn(docs), ["  the dog und die Katze " * 3, "", "Katze", "1 2 the"]
+    whole = model.word_scores(texts)[2]
+    monkeypatch.setattr(language, "SLICE", 7)
+    assert np.allclose(model.word_scores(texts)[2], whole, rtol=1e-4) and len(whole) == 17
+
+
+def test_stages_keep_columns_with_clashing_names(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(20).withColumn("_found", F.lit("own")).withColumn("found", F.lit("own"))
+    kept = language.recognised(spark, docs, sf001)
+    assert kept.columns == docs.columns and {(r._found, r.found) for r in kept.collect()} == {("own", "own")}
+
+
+def test_lexicon_is_the_same_for_any_layout(spark):
+    # Made-up insults among made-up words; toxic texts are one in fifty.
+    rng = random.Random(47)
+    rows = [(" ".join([word(rng) for _ in range(12)] + (["blorgface"] if k % 50 == 0 else [])), int(k % 50 == 0)) for k in range(3000)]
+    first, second = (toxicity.learn(spark.createDataFrame(rows, "text string, toxic int").repartition(n), sample_rows=500) for n in (2, 7))
+    assert first.weights == second.weights and any("blor" in p for p in first.weights)
