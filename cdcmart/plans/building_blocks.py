@@ -14,6 +14,7 @@ from cdcmart.operators.changes import bronze_rows, decode_records, parsed_change
 from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
 from cdcmart.operators.ranking import dense_rank_by_measures, top_k
+from cdcmart.operators.reach import reach_by_group
 from cdcmart.operators.state import (
     changes_from_bronze,
     changes_from_parsed,
@@ -24,7 +25,13 @@ from cdcmart.operators.state import (
 from cdcmart.plans import marts
 from cdcmart.plans.inputs import snapshot_of
 from cdcmart.sources.lake import Lake
-from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink, table_stream_source
+from cdcmart.sources.streams import (
+    append_table_sink,
+    change_stream_source,
+    foreach_batch_sink,
+    split_records,
+    table_stream_source,
+)
 from cdcmart.sources.tables import SourceTables, read_change_log
 from cdcmart.specs import ALL_SPECS, ORDERS, SOURCE_SCHEMA
 from cdcmart.streaming.layer_jobs import apply_changes, run_to_end, silver_rows, silver_view, start_bronze, start_silver
@@ -58,19 +65,23 @@ def change_stream_source_job(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("bronze.orders_records")
 
 
-def rate_limited_source_job(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """The change log streamed with at most ``max_files`` files per micro-batch; one row per
-    micro-batch with the records it read (all topics) and the orders rows the table holds."""
+def rate_limited_source_job(spark: SparkSession, folder: str, max_records: int | None = None) -> DataFrame:
+    """The change log streamed in micro-batches of at most ``max_records`` records, by default a
+    fifth of the log; one row per micro-batch with the records it read (all topics) and the
+    orders rows the table holds."""
     lake = Lake.scratch(spark, "capped")
     lake.ensure_namespaces()
-    run_to_end(start_bronze(spark, _log(folder), ORDERS, lake, max_per_trigger=max_files))
+    if max_records is None:
+        max_records = -(-spark.read.parquet(_log(folder)).count() // 5) or 1
+    source = split_records(spark, _log(folder), f"{lake.root}/records", max_records)
+    run_to_end(start_bronze(spark, source, ORDERS, lake, max_per_trigger=1))
     counts = lake.table_dir("gold.batch_sizes")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         size = batch.agg(F.count(F.lit(1)).alias("input_rows"))
         size.select(F.lit(batch_id).cast("long").alias("batch_id"), "input_rows").write.mode("overwrite").parquet(f"{counts}/batch-{batch_id}")
 
-    run_to_end(foreach_batch_sink(change_stream_source(spark, _log(folder), max_per_trigger=max_files), record,
+    run_to_end(foreach_batch_sink(change_stream_source(spark, source, max_per_trigger=1), record,
                                   lake.checkpoint("batch_sizes"), None))
     total = lake.read(ORDERS.bronze_table).agg(F.count(F.lit(1))).scalar()
     return spark.read.parquet(f"{counts}/batch-*").filter("input_rows > 0").withColumn("table_rows", total)
@@ -269,9 +280,10 @@ def count_non_null_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct orders, customers and products per department."""
-    return _facts(spark, folder).groupBy("department_id").agg(
-        F.countDistinct("order_id").alias("orders"), F.countDistinct("user_id").alias("customers"),
-        F.countDistinct("product_id").alias("products"))
+    t = SourceTables.from_folder(spark, folder)
+    return reach_by_group(t.items, t.orders, t.products, ["department_id"]).select(
+        "department_id", F.col("distinct_orders").alias("orders"), F.col("unique_customers").alias("customers"),
+        F.col("distinct_products").alias("products"))
 
 
 def sum_flag_job(spark: SparkSession, folder: str) -> DataFrame:

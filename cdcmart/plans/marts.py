@@ -15,6 +15,7 @@ from cdcmart.functions.columns import half_up_pct
 from cdcmart.operators.filters import keep_equal
 from cdcmart.operators.joins import items_with_orders, items_with_products, product_catalog
 from cdcmart.operators.ranking import dense_rank_by_measures, dense_rank_by_value, global_dense_rank, top_k
+from cdcmart.operators.reach import reach_by_group
 from cdcmart.plans.inputs import silver_tables
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables
@@ -63,16 +64,7 @@ def top_products(products: DataFrame, orders: DataFrame, departments: DataFrame,
 def top_aisles(products: DataFrame, orders: DataFrame, departments: DataFrame,
                aisles: DataFrame, items: DataFrame, created_at: Column | None = None) -> DataFrame:
     """Aisle and department pairs ranked by items sold, distinct orders and customers."""
-    facts = items_with_products(
-        items_with_orders(items.select("order_id", "product_id"), orders, ["user_id"]),
-        products, ["aisle_id", "department_id"],
-    )
-    groups = facts.groupBy("aisle_id", "department_id").agg(
-        F.count("order_id").alias("total_items_sold"),
-        F.countDistinct("order_id").alias("distinct_orders"),
-        F.countDistinct("user_id").alias("unique_customers"),
-        F.countDistinct("product_id").alias("distinct_products"),
-    )
+    groups = reach_by_group(items, orders, products, ["aisle_id", "department_id"]).withColumnRenamed("total_items", "total_items_sold")
     ranked = global_dense_rank(groups, ["total_items_sold", "distinct_orders", "unique_customers"], "aisle_rank")
     named = (ranked.join(aisles.select("aisle_id", "aisle"), "aisle_id", "left")
              .join(departments.select("department_id", "department"), "department_id", "left"))
@@ -89,20 +81,9 @@ def reorder_rate_by_department(products: DataFrame, orders: DataFrame, departmen
 
     Aisles do not affect the result (one row per aisle id), so they are not joined.
     """
-    facts = items_with_products(
-        items_with_orders(items.select("order_id", "product_id", "reordered"), orders, ["user_id"]),
-        products, ["department_id"],
-    )
-    groups = facts.groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.sum("reordered").cast("long").alias("total_reorders"),
-        F.count("reordered").alias("_flags"),
-        F.countDistinct("product_id").alias("distinct_products"),
-        F.countDistinct("order_id").alias("distinct_orders"),
-        F.countDistinct("user_id").alias("unique_customers"),
-    )
+    groups = reach_by_group(items, orders, products, ["department_id"])
     ranked = global_dense_rank(
-        groups.withColumn("reorder_rate_pct", half_up_pct(F.col("total_reorders"), F.col("_flags"))),
+        groups.withColumn("reorder_rate_pct", half_up_pct(F.col("total_reorders"), F.col("flags"))),
         ["total_items", "distinct_orders", "total_reorders"], "department_rank",
     )
     named = ranked.join(departments.select("department_id", "department"), "department_id", "left")

@@ -57,6 +57,16 @@ def change_stream_source(spark: SparkSession, path: str | None = None, topic: st
     return records
 
 
+def split_records(spark: SparkSession, path: str, target: str, max_records: int) -> str:
+    """Copy record files to ``target`` with at most ``max_records`` records in each; returns ``target``.
+
+    A file stream can cap the files of a micro-batch but not its records. Over these files a cap
+    of one file is a cap of ``max_records`` records.
+    """
+    spark.read.schema(RECORD_SCHEMA).parquet(path).write.option("maxRecordsPerFile", max_records).parquet(target)
+    return target
+
+
 def table_stream_source(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A registered table as a stream: its existing rows, then rows appended later."""
     reader = spark.readStream

@@ -48,6 +48,18 @@ def test_stream_blocks_count_every_record(spark, sf001):
     assert per_batch == records
 
 
+def test_one_file_is_read_in_capped_batches(spark, sf001):
+    batches = bb.rate_limited_source_job(spark, sf001, max_records=1000)
+    sizes = [r.input_rows for r in batches.collect()]
+    assert max(sizes) <= 1000 and sum(sizes) == spark.read.parquet(f"{sf001}/change_records.parquet").count()
+
+
+def test_distinct_counts_are_exact(spark, sf01):
+    assert_same(bb.count_distinct_job(spark, sf01), """
+        SELECT department_id, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS customers, count(DISTINCT product_id) AS products
+        FROM order_products LEFT JOIN shop_orders USING (order_id) LEFT JOIN products USING (product_id) GROUP BY department_id""", sf01)
+
+
 def test_overwrite_keeps_only_the_last_write(spark, sf001):
     from cdcmart.plans import marts
     from cdcmart.plans.inputs import snapshot_of
