@@ -16,8 +16,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cdcmart.plans import (baskets, building_blocks, changelog, customers, erasure, forecast, history, layers, marts, models,
-                           quality, recommend)
+from cdcmart.plans import (baskets, building_blocks, changelog, cube, customers, drift, erasure, forecast, history, layers,
+                           marts, models, quality, recommend, sequences, substitutes)
 from cdcmart.sources.bulk_load import bulk_load
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import ALL_SPECS
@@ -111,6 +111,10 @@ JOBS = {
     "product_recommendations": recommend.product_recommendations_job,
     "department_demand_forecast": forecast.department_demand_forecast_job,
     "erase_customers": erasure.erase_customers_job,
+    "sales_cube": cube.sales_cube_job,
+    "purchase_sequences": sequences.purchase_sequences_job,
+    "product_substitutes": substitutes.product_substitutes_job,
+    "schema_drift": drift.schema_drift_job,
     **{name[: -len("_job")]: fn for name, fn in vars(building_blocks).items()
        if name.endswith("_job") and callable(fn) and getattr(fn, "__module__", "") == building_blocks.__name__},
     "primary_key_check": quality.source_key_violations_job,
