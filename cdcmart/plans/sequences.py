@@ -33,20 +33,23 @@ def purchase_sequences(orders: DataFrame, items: DataFrame, min_share: Fraction
         counts = followers.groupBy("sequence").agg(F.count("*").alias("customers"))
         return written(counts.filter(F.col("customers") >= needed), "frequent-sequences")
 
-    frequent = often(taken_up.select(F.array("product_id").alias("sequence")))
-    bought = written(taken_up.join(frequent.select(F.col("sequence")[0].alias("product_id")), "product_id"), "frequent-products")
-    followers = bought.select("user_id", F.array("product_id").alias("sequence"), "since")
-    found = frequent.limit(0)
+    singles = often(taken_up.select(F.array("product_id").alias("sequence")))
+    bought = written(taken_up.join(singles.select(F.col("sequence")[0].alias("product_id")), "product_id"), "frequent-products")
+    later = bought.withColumnRenamed("since", "_next")
+    # A customer's own products make fewer pairs than all frequent products do, so the first step needs no candidates.
+    grown = (bought.withColumnRenamed("product_id", "_first").join(later, "user_id").filter("_next > since")
+             .select("user_id", F.array("_first", "product_id").alias("sequence"), F.col("_next").alias("since")))
+    found = frequent = often(grown)
     while not frequent.isEmpty():
+        # Counted first and kept for frequent sequences only: most of what customers follow is rare.
+        followers = written(grown.join(frequent.select("sequence"), "sequence", "left_semi"), "followers")
         heads = frequent.select("sequence", F.expr("slice(sequence, 2, size(sequence) - 1)").alias("_shared"))
         tails = frequent.select(F.expr("slice(sequence, 1, size(sequence) - 1)").alias("_shared"),
                                 F.element_at("sequence", -1).alias("product_id"))
-        candidates = heads.join(tails, "_shared").filter(~F.array_contains("sequence", F.col("product_id"))).drop("_shared")
-        later = bought.withColumnRenamed("since", "_next")
-        followers = written(followers.join(candidates, "sequence").join(later, ["user_id", "product_id"]).filter("_next > since").select(
-            "user_id", F.array_append("sequence", F.col("product_id")).alias("sequence"), F.col("_next").alias("since")), "followers")
-        frequent = often(followers)
-        followers = followers.join(frequent.select("sequence"), "sequence", "left_semi")
+        candidates = heads.join(tails, "_shared").drop("_shared")
+        grown = (followers.join(candidates, "sequence").join(later, ["user_id", "product_id"]).filter("_next > since")
+                 .select("user_id", F.array_append("sequence", F.col("product_id")).alias("sequence"), F.col("_next").alias("since")))
+        frequent = often(grown)
         found = found.unionByName(frequent)
     return found.select("sequence", F.size("sequence").alias("length"), "customers", (F.col("customers") / F.lit(customers)).alias("share"))
 
