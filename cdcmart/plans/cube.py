@@ -39,7 +39,9 @@ def _distinct(facts: DataFrame, entity: str, own: list[str], name: str) -> DataF
     the others, and their counts add up over its own ones.
     """
     shared = [c for c in DIMENSIONS if c not in own]
-    ids = _with_subtotals(facts.filter(F.col(entity).isNotNull()).select(entity, *DIMENSIONS).distinct(), shared).distinct()
+    groups = facts.filter(F.col(entity).isNotNull()).select(entity, *DIMENSIONS).distinct()
+    # With an id's groups in one task, repeats among its subtotals are dropped there, before any shuffle.
+    ids = _with_subtotals(groups.repartition(entity), shared).distinct()
     counts = ids.groupBy("_dropped", *DIMENSIONS).agg(F.count("*").alias(name))
     return _with_subtotals(counts, own) if own else counts
 
