@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,31 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
 
 
+#: Rows that one task sorts or keeps in a hash table at a time.
+ROWS_PER_TASK = 250_000
+
+
+def spread(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` hash-partitioned on ``key``, with more partitions the more ``rows`` it has.
+
+    Left to itself, Spark merges partitions until there is one per core or their compressed size
+    reaches 64 MB. Narrow rows compress so well that a task then needs gigabytes to sort them.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return df.repartition(tasks, key) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(key)
+
+
 def distinct_rows(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     """Drop exact repeats of rows whose copies share their key.
 
     Deduplicating on the key alone is equivalent when equal keys mean equal rows. The rows
     are hash-partitioned on the first key column only: that clustering satisfies the
     deduplication and is reused by the joins on that column (line items to orders) that
-    follow, so the largest table is shuffled once instead of twice.
+    follow, so the largest table is shuffled once instead of twice. Rows are counted from the
+    file footers first, to bound what a task holds (see ``spread``).
     """
     keys = list(keys)
-    return df.repartition(keys[0]).dropDuplicates(keys)
+    return spread(df, keys[0], df.count()).dropDuplicates(keys)
 
 
 @dataclass
