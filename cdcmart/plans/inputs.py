@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables, distinct_rows, read_source_table
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
-from cdcmart.streaming.layer_jobs import live, seed_silver, silver_rows
+from cdcmart.streaming.layer_jobs import live_rows, seed_silver
 
 
 def snapshot_of(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -29,7 +29,7 @@ def silver_state(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS,
     missing = [spec for spec in specs if not lake.exists(spec.silver_table)]
     run_together([lambda spec=spec: seed_silver(spark, spec, lake, snapshot_of(spark, folder, spec))
                   for spec in missing])
-    return {spec.name: live(silver_rows(lake, spec), spec, include_deleted) for spec in specs}
+    return {spec.name: live_rows(lake, spec, include_deleted) for spec in specs}
 
 
 def run_together(tasks: list, max_workers: int = 8) -> list:

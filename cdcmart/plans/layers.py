@@ -18,7 +18,7 @@ from cdcmart.sources.tables import SourceTables
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
 from cdcmart.streaming.layer_jobs import (
     build_silver,
-    live,
+    live_rows,
     run_to_end,
     seed_silver,
     silver_rows,
@@ -110,7 +110,7 @@ def current_tables(spark: SparkSession, folder: str, lake: Lake, specs=ALL_SPECS
     silver = [start_silver(spark, spec, lake) for spec in specs]
     for q in silver:
         run_to_end(q)
-    return {spec.name: live(silver_rows(lake, spec), spec, include_deleted) for spec in specs}
+    return {spec.name: live_rows(lake, spec, include_deleted) for spec in specs}
 
 
 def demand_by_time_after_changes_job(spark: SparkSession, folder: str, lake: Lake | None = None,

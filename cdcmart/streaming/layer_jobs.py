@@ -17,7 +17,8 @@ from cdcmart.operators.state import changes_from_bronze, latest_per_key, seed_ch
 from cdcmart.sources.keyed_table import KeyedTable
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.streams import append_table_sink, change_stream_source, foreach_batch_sink
-from cdcmart.specs import DEFAULT_TOPIC_PREFIX, SNAPSHOT_MS, TableSpec
+from cdcmart.sources.tables import spread
+from cdcmart.specs import DEFAULT_TOPIC_PREFIX, ORDER_PRODUCTS, SNAPSHOT_MS, TableSpec
 
 
 def start_bronze(spark: SparkSession, source: str | None, spec: TableSpec, lake: Lake,
@@ -97,6 +98,15 @@ def silver_rows(lake: Lake, spec: TableSpec) -> DataFrame:
     return KeyedTable(lake, spec.silver_table, spec.keys).read()
 
 
+def live_rows(lake: Lake, spec: TableSpec, include_deleted: bool = False) -> DataFrame:
+    """Entity rows of a silver table as marts read them.
+
+    Line items come partitioned by order, in parts that a task can hold when it joins them to orders.
+    """
+    rows = live(silver_rows(lake, spec), spec, include_deleted)
+    return spread(rows, spec.keys[0], lake.count(spec.silver_table)) if spec.name == ORDER_PRODUCTS.name else rows
+
+
 def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,
                 snapshot_ms: int = SNAPSHOT_MS, guard: str = "version", buckets: int | None = None) -> bool:
     """Apply the source extract as inserts at the snapshot time (older than any change).
