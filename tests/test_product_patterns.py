@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from cdcmart.plans import cube, drift, sequences, substitutes
@@ -17,6 +18,24 @@ def test_sales_cube_matches_sql(spark, data_dir, folder_name):
     assert assert_same(cube.sales_cube_job(spark, folder), cube.SALES_CUBE_SQL, folder) > 16
 
 
+def test_sales_cube_holds_no_repeats_of_an_id_in_memory(monkeypatch):
+    monkeypatch.setattr(cube, "ROWS_PER_COUNT", 10)
+    read = 0
+
+    def batches():
+        nonlocal read
+        for _ in range(200):
+            read += 3
+            yield pa.record_batch({"user_id": [1, 1, 2], "aisle_id": [None, None, 5]})
+
+    once = cube._once
+    monkeypatch.setattr(cube, "_once", lambda held: sizes.append(sum(b.num_rows for b in held)) or once(held))
+    sizes = []
+    [rows] = cube._distinct_rows(batches())
+    assert sorted(rows.to_pylist(), key=str) == [{"user_id": 1, "aisle_id": None}, {"user_id": 2, "aisle_id": 5}]
+    assert read == 600 and max(sizes) < 20
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_schema_drift_matches_sql(spark, data_dir, folder_name):
     folder = f"{data_dir}/{folder_name}"
