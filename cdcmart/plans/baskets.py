@@ -6,13 +6,21 @@ Line items must be unique on (order_id, product_id) (deduplicated extracts or si
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.sources.lake import shared_checkpoint_dir
+from cdcmart.sources.lake import written
 from cdcmart.sources.tables import SourceTables
 
+#: Line items of whole orders that a task of the co-purchase ranking holds at a time.
+LINES_PER_BLOCK = 1_000_000
+
 
 def _frequent_products(items: DataFrame, min_orders: int) -> DataFrame:
     return (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
@@ -160,17 +168,17 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
 
     w(a, b) = orders holding both a and b. With W(a) = sum of w(a, .) = sum over a's orders of
     (basket size - 1), the incoming mass of b is sum over b's orders o of s(o) - deg(b) r(b)/W(b),
-    where s(o) = sum over o's products of r(a)/W(a). Each iteration is therefore two
-    aggregations over line items (by order, then by product) instead of a pass over all
-    product pairs. The rank vector (one row per product) is checkpointed to the shared
+    where s(o) = sum over o's products of r(a)/W(a). Each iteration is therefore two sums over line
+    items (by order, then by product) instead of a pass over all product pairs. Whole orders stay
+    together in blocks of bounded size, and only each block's products and their scores are shuffled,
+    not its line items. The rank vector (one row per product) is checkpointed to the shared
     checkpoint folder after every iteration, which keeps each iteration's plan constant in
     size and lets a lost executor recompute at most one iteration.
     """
     spark = items.sparkSession
-    shared_checkpoint_dir(spark)
     sizes = items.groupBy("order_id").agg(F.countDistinct("product_id").alias("_size"))
-    multi = (items.select("order_id", "product_id").distinct().join(sizes.filter(F.col("_size") >= 2), "order_id")
-             .repartition("order_id").persist())
+    multi = written(items.select("order_id", "product_id").distinct().join(sizes.filter(F.col("_size") >= 2), "order_id"),
+                    "baskets")
     nodes = multi.groupBy("product_id").agg(
         F.sum(F.col("_size") - 1).cast("double").alias("_out"), F.count(F.lit(1)).cast("double").alias("_deg"))
     nodes = nodes.persist()
@@ -179,11 +187,14 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
         return spark.createDataFrame([], "product_id long, score double")
     base = (1.0 - damping) / n
     ranks = nodes.select("product_id", "_out", "_deg", F.lit(1.0 / n).alias("score")).checkpoint()
-    facts = multi.select("order_id", "product_id")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(multi.count() / LINES_PER_BLOCK))
+    lines = (multi.select(F.pmod(F.xxhash64("order_id"), F.lit(blocks)).alias("_block"), "order_id", "product_id")
+             .repartition(blocks, "_block").sortWithinPartitions("_block").persist())
+    sold = lines.select(F.col("_block").alias("_sold_in"), F.col("product_id").alias("_sold")).distinct().persist()
     for _ in range(max_iter):
-        share = ranks.select("product_id", (F.col("score") / F.col("_out")).alias("_share"))
-        per_order = facts.join(share, "product_id").groupBy("order_id").agg(F.sum("_share").alias("_s"))
-        incoming = facts.join(per_order, "order_id").groupBy("product_id").agg(F.sum("_s").alias("_in"))
+        share = ranks.select(F.col("product_id").alias("_sold"), (F.col("score") / F.col("_out")).alias("_share"))
+        incoming = (lines.groupBy("_block").cogroup(sold.join(share, "_sold").groupBy("_sold_in"))
+                    .applyInArrow(_passed_on, "product_id long, _in double").groupBy("product_id").agg(F.sum("_in").alias("_in")))
         nxt = ranks.join(incoming, "product_id", "left").select(
             "product_id", "_out", "_deg",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
@@ -197,11 +208,20 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
             break
     else:
         raise RuntimeError(f"scores still change by {delta} after {max_iter} iterations")
-    multi.unpersist()
-    nodes.unpersist()
+    for kept in (lines, sold, nodes):
+        kept.unpersist()
     return ranks.select("product_id", "score")
 
 
+def _passed_on(lines: pa.Table, shares: pa.Table) -> pa.Table:
+    """What each product of a block of whole orders receives: the shares of all products in its orders."""
+    place = pc.index_in(lines["product_id"], value_set=shares["_sold"].combine_chunks()).to_numpy()
+    order = lines["order_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    per_order = np.bincount(order, weights=shares["_share"].to_numpy()[place])
+    received = np.bincount(place, weights=per_order[order], minlength=shares.num_rows)
+    return pa.table({"product_id": shares["_sold"], "_in": received})
+
+
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
     return SourceTables.from_folder(spark, folder)
 

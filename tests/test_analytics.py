@@ -129,6 +129,14 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert abs(got[x] - r[x]) < 1e-7
 
 
+def test_pagerank_is_the_same_in_many_blocks(spark, sf001, monkeypatch):
+    items = _t(spark, sf001).items
+    whole = {r.product_id: r.score for r in baskets.copurchase_pagerank(items).collect()}
+    monkeypatch.setattr(baskets, "LINES_PER_BLOCK", 1000)
+    parts = {r.product_id: r.score for r in baskets.copurchase_pagerank(items).collect()}
+    assert parts.keys() == whole.keys() and all(abs(parts[p] - whole[p]) < 1e-9 for p in whole)
+
+
 def test_approximate_basket_statistics(spark, sf01):
     t = _t(spark, sf01)
     con = duck(sf01)
