@@ -81,9 +81,10 @@ def latest_per_key(changes: DataFrame, keys: tuple[str, ...] | list[str]) -> Dat
 
     A max over a struct is an ordinary aggregate: each task keeps one row per key before
     the shuffle, so a key with millions of changes costs no more shuffle than one with two.
+    Where ``_in_main`` marks rows that are in place already, they win against equal versions.
     """
     keys = list(keys)
-    first = [c for c in ("_version", "ingested_at") if c in changes.columns]
+    first = [c for c in ("_version", "_in_main", "ingested_at") if c in changes.columns]
     packed = F.struct(*first, *[c for c in changes.columns if c not in (*keys, *first)])
     winners = changes.groupBy(*keys).agg(F.max(packed).alias("_w"))
     return winners.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in changes.columns if c not in keys]) \

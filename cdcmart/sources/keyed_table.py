@@ -9,8 +9,10 @@ table, both are merged into a new version of it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cdcmart.operators.state import latest_per_key, upsert
+from cdcmart.sources import tables
 from cdcmart.sources.lake import Lake
 
 
@@ -46,11 +48,26 @@ class KeyedTable:
         rows = self.lake.read(self.table)
         if not self.lake.exists(self.changes):
             return rows
+        if self.reads_in_parts():
+            return self._read_in_parts(rows, self.lake.read(self.changes))
         newest = latest_per_key(self.lake.read(self.changes), self.keys)
         changed = newest.select(*self.keys)
         replaced = upsert(rows.join(changed, self.keys, "left_semi").select(rows.columns), newest, self.keys)
         return rows.join(changed, self.keys, "left_anti").select(rows.columns).unionByName(replaced)
 
+    def reads_in_parts(self) -> bool:
+        """Whether there are too many changes to send them to every task.
+
+        ``read`` then returns rows partitioned by the first key column, in parts that a task can hold.
+        """
+        return self.lake.exists(self.changes) and self.lake.count(self.changes) > tables.ROWS_PER_TASK
+
+    def _read_in_parts(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Rows and changes shuffled once, together; of equal versions the row of the main table counts."""
+        both = rows.withColumn("_in_main", F.lit(True)).unionByName(changes.withColumn("_in_main", F.lit(False)))
+        size = self.lake.count(self.table) + self.lake.count(self.changes)
+        return latest_per_key(tables.spread(both, self.keys[0], size), self.keys).select(rows.columns)
+
     def merge(self) -> None:
         """Write the current rows as the main table and start with no changes again.
 

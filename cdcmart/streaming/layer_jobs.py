@@ -103,8 +103,11 @@ def live_rows(lake: Lake, spec: TableSpec, include_deleted: bool = False) -> Dat
 
     Line items come partitioned by order, in parts that a task can hold when it joins them to orders.
     """
-    rows = live(silver_rows(lake, spec), spec, include_deleted)
-    return spread(rows, spec.keys[0], lake.count(spec.silver_table)) if spec.name == ORDER_PRODUCTS.name else rows
+    state = KeyedTable(lake, spec.silver_table, spec.keys)
+    rows = live(state.read(), spec, include_deleted)
+    if spec.name != ORDER_PRODUCTS.name or state.reads_in_parts():
+        return rows
+    return spread(rows, spec.keys[0], lake.count(spec.silver_table))
 
 
 def seed_silver(spark: SparkSession, spec: TableSpec, lake: Lake, snapshot: DataFrame,

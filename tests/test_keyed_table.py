@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cdcmart.sources import tables
 from cdcmart.sources.keyed_table import KeyedTable
 from cdcmart.sources.lake import Lake
 from cdcmart.specs import AISLES
@@ -47,6 +48,21 @@ def test_changes_are_merged_when_they_have_grown(spark, tmp_path):
         *((k, "b") for k in range(5)), (5, "c"), *((k, "a") for k in range(6, 10)), (10, "c")]
 
 
+def test_many_changes_are_folded_in_by_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.ensure_namespaces()
+    table = KeyedTable(lake, "gold.parts", ["id"], merge_share=1)
+    table.put(_rows(spark, range(2000), 2, "old"))
+    table.put(_rows(spark, range(1500, 2100), 3, "new"))
+    table.put(_rows(spark, range(500), 2, "same version"))
+    table.put(_rows(spark, range(1500, 1600), 1, "late"))
+    per_task = table.read().rdd.glom().collect()
+    texts = {r.id: r.text for part in per_task for r in part}
+    assert texts == {k: "new" if k >= 1500 else "old" for k in range(2100)}
+    assert sum(map(len, per_task)) == 2100 and max(map(len, per_task)) < 250
+
+
 def test_another_number_of_buckets_is_refused(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.ensure_namespaces()
