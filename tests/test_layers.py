@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcmart.plans import history, layers
-from cdcmart.sources.tables import read_change_log
+from cdcmart.sources.lake import Lake
+from cdcmart.sources.tables import SourceTables, read_change_log
 from cdcmart.specs import ALL_SPECS, ORDERS, bronze_columns
 from tests.oracle import assert_same, duck
 
@@ -132,3 +133,18 @@ def test_refresh_after_changes_matches_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_same(layers.gold_refresh_after_changes_job(spark, folder), layers.GOLD_REFRESH_AFTER_CHANGES_SQL,
                 folder, ignore=("written_at",))
+
+
+def test_refresh_computes_line_items_once(spark, odd_dir, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    t = SourceTables.from_folder(spark, odd_dir)
+    items = t.items.select("order_id", "product_id", "reordered")
+    watched = SourceTables(t.aisles, t.departments, t.products, t.orders, items.mapInPandas(counted, items.schema))
+    assert layers.gold_refresh(spark, watched, Lake(spark, str(tmp_path / "lake"))).count() == 5
+    assert seen.value == items.count()
