@@ -17,7 +17,7 @@ from cdcmart.plans import marts
 from cdcmart.plans.history import live_state_sql
 from cdcmart.sources.lake import Lake
 from cdcmart.plans.inputs import run_together, silver_tables, snapshot_of
-from cdcmart.sources.tables import SourceTables
+from cdcmart.sources.tables import SourceTables, spread
 from cdcmart.specs import AISLES, ALL_SPECS, DEPARTMENTS, ORDER_PRODUCTS, ORDERS, PRODUCTS, TableSpec
 from cdcmart.streaming.layer_jobs import (
     build_silver,
@@ -229,16 +229,20 @@ def gold_refresh_after_changes_job(spark: SparkSession, folder: str, lake: Lake
     return gold_refresh(spark, state, lake)
 
 
-def replay_differences(spec: TableSpec, streamed: DataFrame, bronze: DataFrame, seed: DataFrame) -> DataFrame:
+def replay_differences(spec: TableSpec, streamed: DataFrame, bronze: DataFrame, seed: DataFrame, rows: int) -> DataFrame:
     """Keys where a streamed silver table differs from the newest change per key recomputed
     in one batch from its seed and its whole bronze log.
 
     issue: "missing_in_stream", "missing_in_batch" or "different" (entity columns or the
-    delete flag differ, nulls equal).
+    delete flag differ, nulls equal). ``rows`` is about how many rows are compared: both sides are
+    shuffled by key in parts that a task can hold. Changes are cut to the newest per key before that,
+    so that a key with very many of them doesn't fill a part.
     """
-    batch = latest_per_key(seed_changes(seed, spec).unionByName(changes_from_bronze(bronze, spec)), spec.keys)
+    changes = latest_per_key(changes_from_bronze(bronze, spec), spec.keys)
+    batch = latest_per_key(spread(seed_changes(seed, spec).unionByName(changes), spec.keys, rows), spec.keys)
     cols = spec.value_columns + ["is_deleted"]
-    a = streamed.select(*spec.keys, *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
+    a = spread(streamed, spec.keys, rows).select(
+        *spec.keys, *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
     b = batch.select(*spec.keys, *[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_in_b"))
     both = a.join(b, list(spec.keys), "full_outer")
     same = F.lit(True)
@@ -258,8 +262,8 @@ def silver_replay_check_job(spark: SparkSession, folder: str, lake: Lake | None
     a batch recomputation over the same seed and bronze log (an empty result is healthy)."""
     lake = lake or Lake.scratch(spark, "replay")
     current_tables(spark, folder, lake, ALL_SPECS, include_deleted=True)
-    parts = [replay_differences(spec, silver_rows(lake, spec), lake.read(spec.bronze_table),
-                                snapshot_of(spark, folder, spec)) for spec in ALL_SPECS]
+    parts = [replay_differences(spec, silver_rows(lake, spec), lake.read(spec.bronze_table), snapshot_of(spark, folder, spec),
+                                lake.count(spec.silver_table) + lake.count(spec.bronze_table)) for spec in ALL_SPECS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,14 +27,15 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 ROWS_PER_TASK = 250_000
 
 
-def spread(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """``df`` hash-partitioned on ``key``, with more partitions the more ``rows`` it has.
+def spread(df: DataFrame, key: str | tuple[str, ...], rows: int) -> DataFrame:
+    """``df`` hash-partitioned on ``key``, one column or several, with more partitions the more ``rows`` it has.
 
     Left to itself, Spark merges partitions until there is one per core or their compressed size
     reaches 64 MB. Narrow rows compress so well that a task then needs gigabytes to sort them.
     """
+    keys = [key] if isinstance(key, str) else key
     tasks = math.ceil(rows / ROWS_PER_TASK)
-    return df.repartition(tasks, key) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(key)
+    return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(*keys)
 
 
 def distinct_rows(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdcmart.plans import history, layers
+from cdcmart.sources import tables
 from cdcmart.sources.lake import Lake
 from cdcmart.sources.tables import SourceTables, read_change_log
-from cdcmart.specs import ALL_SPECS, ORDERS, bronze_columns
+from cdcmart.specs import AISLES, ALL_SPECS, ORDERS, bronze_columns
 from tests.oracle import assert_same, duck
 
 SILVER_SQL = {
@@ -78,6 +79,20 @@ def test_streamed_silver_equals_batch_replay(spark, odd_dir):
     assert layers.silver_replay_check_job(spark, odd_dir).count() == 0
 
 
+def test_replay_is_compared_by_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    aisle = F.col("id").alias("aisle_id")
+    seed = spark.range(2000).select(aisle, F.lit("old").alias("aisle"))
+    bronze = spark.range(1900, 2100).select(
+        aisle, F.lit("new").alias("aisle"), F.lit("2").alias("_connector_ts_ms"), F.current_timestamp().alias("_ingested_at"),
+        F.lit("u").alias("_op"), F.lit(1).cast("long").alias("_source_lsn"), F.col("id").alias("_offset"))
+    streamed = spark.range(1890, 1910).select(aisle, F.lit("old").alias("aisle"), F.lit(False).alias("is_deleted"))
+    per_task = layers.replay_differences(AISLES, streamed, bronze, seed, 2200).rdd.glom().collect()
+    issues = {r.first_key: r.issue for part in per_task for r in part}
+    assert issues == {k: "different" if 1900 <= k < 1910 else "missing_in_stream" for k in range(2100) if not 1890 <= k < 1900}
+    assert max(map(len, per_task)) < 250
+
+
 def test_refresh_after_changes_excludes_deleted(spark, odd_dir):
     report = {r.mart: r.rows for r in layers.gold_refresh_after_changes_job(spark, odd_dir).collect()}
     assert len(report) == 5
